@@ -26,6 +26,7 @@ from landfall.schemas import (
     TRANSACTION_TRACKED,
 )
 from landfall.session import run_dir
+from landfall.sources.delimited import read_header_csv
 from landfall.storage import Warehouse
 from landfall.tables import table
 
@@ -262,3 +263,27 @@ def stage_kpis(raw: DataFrame) -> DataFrame:
 def kpi_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Pass-through staging of the landed KPI extracts."""
     return stage_kpis(table(spark, folder, "kpi_extract_raw")).select(*KPI_MODEL)
+
+
+# Extract parsing reports ------------------------------------------------------------------
+
+
+def csv_semicolon(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every delivered Actions extract that parses (quoted ``;`` CSV)."""
+    files = table(spark, folder, "feed_files").where(F.col("feed") == "actions")
+    rows, _ = read_header_csv(files, ACTION_COLUMNS, sep=";", quoted=True, receivables_names=True, fail_long=True)
+    return rows.select("file_name", "source_line", *ACTION_COLUMNS)
+
+
+def csv_unquoted_bom(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every delivered Transaction extract (unquoted ``;`` text with a BOM)."""
+    files = table(spark, folder, "feed_files").where(F.col("feed") == "transaction")
+    rows, _ = read_header_csv(files, TRANSACTION_COLUMNS, sep=";", quoted=False, receivables_names=True, fail_long=True)
+    return rows.select("file_name", "source_line", "extraction_date", TRANSACTION_KEY, F.array(*TRANSACTION_COLUMNS).alias("fields"))
+
+
+def parse_ts_strict_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct landed extraction-time text with its strictly parsed timestamp; any
+    invalid text fails the job."""
+    raw = table(spark, folder, "transaction_extract_raw").select(F.col("extraction_date").alias("raw")).distinct()
+    return raw.select("raw", parse_ts_strict(F.col("raw")).alias("parsed"))

@@ -21,8 +21,10 @@ _PLAIN_RECORD = r"([^\n]*+)(?:\n|$)"
 
 
 def _quoted_field(sep: str) -> str:
+    # Every match starts with its separator, so no match is empty: an empty match would
+    # make the regex engine skip the next character and lose a field.
     s = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
-    return rf'(?:^|{s})("(?:[^"]++|"")*+"|[^{s}]*+)'
+    return rf'{s}("(?:[^"]++|"")*+"|[^{s}]*+)'
 
 
 def file_text(content: Column) -> Column:
@@ -50,7 +52,8 @@ def _unquote(field: Column) -> Column:
 def split_fields(record: Column, sep: str, quoted: bool) -> Column:
     """Array of the field texts of one record, quotes removed where quoting applies."""
     if quoted:
-        return F.transform(F.regexp_extract_all(record, F.lit(_quoted_field(sep)), 1), _unquote)
+        prefixed = F.concat(F.lit(sep), record)
+        return F.transform(F.regexp_extract_all(prefixed, F.lit(_quoted_field(sep)), 1), _unquote)
     return F.split(record, "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
 
 
