@@ -17,13 +17,13 @@ from landfall.operators.selection import folder_of
 def unseen_files(files: DataFrame, ledger: DataFrame, env: str) -> DataFrame:
     """Files whose name has no ledger row for ``env`` (names compare exactly)."""
     logged = ledger.where(F.col("env") == env).select("file_name")
-    return files.join(logged, "file_name", "left_anti")
+    return files.join(logged, "file_name", "left_anti").select(*files.columns)
 
 
 def unseen_dates(spine: DataFrame, ledger: DataFrame, env: str) -> DataFrame:
     """Days of ``spine`` (column ``snapshot_date``) with no ledger row for ``env``."""
     logged = ledger.where(F.col("env") == env).select("snapshot_date")
-    return spine.join(logged, "snapshot_date", "left_anti")
+    return spine.join(logged, "snapshot_date", "left_anti").select(*spine.columns)
 
 
 def date_spine(spark, start: str, end: str) -> DataFrame:

@@ -41,7 +41,7 @@ def route_files(spark: SparkSession, folder: str, selector: str = "Actions") ->
 def unseen_files(spark: SparkSession, folder: str, env: str = "prod") -> DataFrame:
     """Delivered files not yet logged for ``env``."""
     files = table(spark, folder, "feed_files").select("file_id", "path", "file_name", "modified_at")
-    return ledgers.unseen_files(files, table(spark, folder, "file_ledger"), env)
+    return ledgers.unseen_files(files, table(spark, folder, "file_ledger"), env).select(*files.columns)
 
 
 def ledger_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ that need exactly-once rows semi-join the raw table to the ledger.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -236,14 +237,14 @@ def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse,
     warehouse.append_raw(feed.raw_table, landed)
     rejects = staged.where(F.col("_reason").isNotNull()).select("file_name", F.col("_reason").alias("reason")).distinct()
     rejects = chosen.join(rejects, "file_name").select("file_id", "file_name", "reason", F.lit(feed.name).alias("feed"), F.lit(batch_id).alias("batch_id"))
-    rejects.write.mode("append").parquet(f"{warehouse.root}/rejects")
+    warehouse.append_rejects(rejects, feed.name)
     loaded = chosen.join(rejects.select("file_name"), "file_name", "left_anti")
     ledger_rows = ledgers.file_ledger_rows(loaded, run_at, env, batch_id)
-    warehouse.append_ledger("file_ledger", ledger_rows)
+    warehouse.append_ledger("file_ledger", ledger_rows, writer=feed.name)
     landed_now = warehouse.landed(feed.raw_table)
     landed_now = landed_now.where(F.col("batch_id") == batch_id) if landed_now is not None else None
     logged = warehouse.ledger("file_ledger").where(F.col("batch_id") == batch_id)
-    return FeedRun(feed, batch_id, chosen, landed_now, spark.read.parquet(f"{warehouse.root}/rejects").where(F.col("batch_id") == batch_id), logged)
+    return FeedRun(feed, batch_id, chosen, landed_now, warehouse.rejects().where(F.col("batch_id") == batch_id), logged)
 
 
 def raw_table(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -283,7 +284,11 @@ def daily_run(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: s
     """Run every feed once against one warehouse."""
     wh = warehouse or Warehouse(spark, run_dir(spark, "daily-run"))
     files = table(spark, folder, "feed_files")
-    return {name: run_feed(spark, folder, feed, wh, as_of, env, files=files) for name, feed in FEEDS.items()}
+    # Feeds share nothing but the ledger, which each run only appends to, so their runs are
+    # submitted concurrently and Spark schedules their jobs side by side.
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        futures = {name: pool.submit(run_feed, spark, folder, feed, wh, as_of, env, files) for name, feed in FEEDS.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -61,11 +61,15 @@ class Warehouse:
     def ledger_path(self, name: str) -> str:
         return f"{self.root}/ledger/{name}"
 
-    def append_ledger(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.ledger_path(name))
+    def append_ledger(self, name: str, rows: DataFrame, writer: str = "main") -> None:
+        """Append ledger rows. Each concurrent writer (one feed run, a stream) appends to
+        its own partition, since simultaneous appends to one folder would clash."""
+        rows.write.mode("append").parquet(f"{self.ledger_path(name)}/writer={writer}")
 
     def ledger(self, name: str, base: DataFrame | None = None) -> DataFrame:
         new = self._read(self.ledger_path(name))
+        if new is not None:
+            new = new.drop("writer")
         if new is not None and base is not None:
             new = new.select(*[F.col(c).cast(t) for c, t in base.dtypes])
         if base is None:
@@ -73,6 +77,14 @@ class Warehouse:
         return base if new is None else base.unionByName(new)
 
     # Versioned tables ----------------------------------------------------------------
+    def append_rejects(self, rows: DataFrame, writer: str) -> None:
+        """Record files that failed to parse, in the writer's own partition."""
+        rows.write.mode("append").parquet(f"{self.root}/rejects/writer={writer}")
+
+    def rejects(self) -> DataFrame | None:
+        df = self._read(f"{self.root}/rejects")
+        return None if df is None else df.drop("writer")
+
     def _versions_path(self) -> str:
         return f"{self.root}/_versions"
 

@@ -27,7 +27,7 @@ def duck_query(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -68,12 +68,26 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return cols, sorted((tuple(_norm(r[c]) for c in cols) for r in rows), key=repr)
 
 
+def _as_dates(rows: list[tuple], positions: list[int]) -> list[tuple]:
+    if not positions:
+        return rows
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in positions:
+            r[i] = None if r[i] is None else str(r[i])[:10]
+        out.append(tuple(r))
+    return sorted(out, key=repr)
+
+
 def assert_matches(spark_df, sql: str, folder: str) -> int:
     """Assert the Spark result equals the DuckDB result as a bag of rows, by column name."""
     expected = duck_query(sql, folder)
     cols, got = spark_rows(spark_df)
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
-    want = rows_of(expected[cols])
+    dates = [i for i, f in enumerate(spark_df.schema.fields) if f.dataType.simpleString() == "date"]
+    got = _as_dates(got, dates)
+    want = _as_dates(rows_of(expected[cols]), dates)
     if got != want:
         missing = [r for r in want if r not in set(got)][:3]
         extra = [r for r in got if r not in set(want)][:3]
