@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.text import NULL_TOKENS, normalize_name_col
+from landfall.functions.text import NULL_TOKENS, normalize_name_col, null_if_token
 
 # One record: quoted chunks (which may hold line breaks and doubled quotes), an
 # unterminated quote running to the end of the text, or plain text; ends at LF or end.
@@ -63,36 +63,45 @@ def null_tokens_in(values: Column) -> Column:
     return F.transform(values, lambda v: F.when(~F.array_contains(tokens, v), v))
 
 
-def parse_delimited(
-    files: DataFrame,
-    sep: str,
-    quoted: bool,
-    receivables_names: bool,
-) -> DataFrame:
-    """One row per file with its normalized header and its data records as field arrays.
-
-    Columns: ``file_name``, ``header`` (normalized names), ``raw_header``, ``records``
-    (array of field arrays, null tokens already NULL), ``n_long`` (records with more
+def _split_lines(text: Column, quoted: bool) -> Column:
+    if quoted:
+        return split_records(text, True)
+    return F.array_remove(F.split(text, "\r?\n", -1), "")
+
+
+def _field_count(record: Column, sep: str, quoted: bool) -> Column:
+    if quoted:
+        return F.size(split_fields(record, sep, True))
+    return F.length(record) - F.length(F.replace(record, F.lit(sep), F.lit(""))) + 1
+
+
+def parse_delimited(files: DataFrame, sep: str, quoted: bool, receivables_names: bool) -> DataFrame:
+    """One row per file: its header and its data records as record texts.
+
+    Columns: ``file_name``, ``raw_header`` (header cells), ``header`` (normalized names),
+    ``records`` (data record texts, blank lines dropped), ``n_long`` (records with more
     fields than the header) and ``collision`` (two header cells normalize alike).
+
+    Header and records come out of a generator (``inline``), so they are computed once
+    per file: later filters and per-record lambdas refer to the generated values and
+    cannot be rewritten to parse the file again.
     """
-    text = file_text(F.col("content"))
-    recs = split_records(text, quoted)
-    rows = F.transform(recs, lambda r: split_fields(r, sep, quoted))
-    parsed = files.select("file_name", rows.alias("_rows"))
-    raw_header = F.get(F.col("_rows"), 0)
-    header = F.transform(raw_header, lambda h: normalize_name_col(h, receivables_names))
-    data = F.slice(F.col("_rows"), 2, F.greatest(F.size("_rows") - 1, F.lit(1)))
-    data = F.when(F.size("_rows") > 1, data).otherwise(F.array().cast("array<array<string>>"))
-    out = parsed.select(
-        "file_name",
+    lines = _split_lines(file_text(F.col("content")), quoted)
+    per_file = files.select("file_name", lines.alias("_lines"))
+    head = F.get(F.col("_lines"), 0)
+    raw_header = F.when(head.isNotNull(), split_fields(head, sep, quoted))
+    data = F.when(F.size("_lines") > 1, F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(1))))
+    one = F.struct(
         raw_header.alias("raw_header"),
-        header.alias("header"),
-        F.transform(data, null_tokens_in).alias("records"),
+        F.transform(raw_header, lambda h: normalize_name_col(h, receivables_names)).alias("header"),
+        F.coalesce(data, F.array().cast("array<string>")).alias("records"),
     )
+    out = per_file.select("file_name", F.inline(F.array(one)))
     n_head = F.size("header")
+    n_long = F.size(F.filter("records", lambda r: _field_count(r, sep, quoted) > n_head))
     return out.select(
         "*",
-        F.size(F.filter("records", lambda r: F.size(r) > n_head)).alias("n_long"),
+        F.when(F.col("raw_header").isNull(), F.lit(0)).otherwise(n_long).alias("n_long"),
         (F.size(F.array_distinct("header")) < n_head).alias("collision"),
     )
 
@@ -102,18 +111,23 @@ def bind_by_name(fields: Column, header: Column, name: str) -> Column:
     return F.get(fields, (F.array_position(header, F.lit(name)) - 1).cast("int"))
 
 
-def explode_records(parsed: DataFrame, columns: Sequence[str], drop_long: bool) -> DataFrame:
-    """One row per data record, fields bound to ``columns`` by header name.
+def explode_records(parsed: DataFrame, columns: Sequence[str], sep: str, quoted: bool, drop_long: bool) -> DataFrame:
+    """One row per data record, fields bound to ``columns`` by header name, null tokens
+    as NULL.
 
     With ``drop_long`` over-long records are dropped and ``source_line`` counts kept
-    records; otherwise ``source_line`` is the 1-based data record number.
+    records; otherwise ``source_line`` is the 1-based data record number. Column
+    positions are looked up once per file; each record is split once, after the explode.
     """
     recs = F.col("records")
     if drop_long:
-        recs = F.filter(recs, lambda r: F.size(r) <= F.size("header"))
-    exploded = parsed.select("file_name", "header", F.posexplode(recs).alias("_pos", "_fields"))
-    cols = [bind_by_name(F.col("_fields"), F.col("header"), c).alias(c) for c in columns]
-    return exploded.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("source_line"), *cols, "_fields", "header")
+        recs = F.filter(recs, lambda r: _field_count(r, sep, quoted) <= F.size("header"))
+    positions = F.array(*[(F.array_position(F.col("header"), F.lit(c)) - 1).cast("int") for c in columns])
+    per_file = parsed.select("file_name", F.inline(F.array(F.struct(positions.alias("_idx"), recs.alias("_recs")))))
+    exploded = per_file.select("file_name", "_idx", F.posexplode("_recs").alias("_pos", "_rec"))
+    split = exploded.select("file_name", "_idx", "_pos", split_fields(F.col("_rec"), sep, quoted).alias("_fields"))
+    cols = [null_if_token(F.get(F.col("_fields"), F.get(F.col("_idx"), i))).alias(c) for i, c in enumerate(columns)]
+    return split.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("source_line"), *cols)
 
 
 def _rejects(parsed: DataFrame, fail_long: bool) -> DataFrame:
@@ -139,15 +153,15 @@ def read_header_csv(
     without it quotes are plain text. Short records pad NULL. Over-long records are
     dropped, or with ``fail_long`` make their whole file fail. Null tokens become NULL.
 
-    Returns ``(rows, rejects)``: rows ``(file_name, source_line, *columns, fields,
-    header)`` of the files that parse, and ``(file_name, reason)`` for those that fail.
+    Returns ``(rows, rejects)``: rows ``(file_name, source_line, *columns)`` of the files
+    that parse, and ``(file_name, reason)`` for those that fail.
     """
     parsed = parse_delimited(files, sep, quoted, receivables_names)
     rejects = _rejects(parsed, fail_long)
     good = parsed.where(~F.col("collision") & F.col("raw_header").isNotNull())
     if fail_long:
         good = good.where(F.col("n_long") == 0)
-    rows = explode_records(good, columns, drop_long=not fail_long)
+    rows = explode_records(good, columns, sep, quoted, drop_long=not fail_long)
     return rows, rejects
 
 

@@ -84,7 +84,7 @@ def test_unquoted_transactions_match_python_csv(spark, data_root, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("scale", ("sf0.001", "sf0.01"))
+@pytest.mark.parametrize("scale", ("sf0.01", "sf0.1"))
 def test_parsed_files_equal_their_landed_rows(spark, data_root, scale):
     """Files delivered and also landed by an earlier load parse to exactly the landed rows,
     once the landed text's null tokens are read as NULL (raw tables keep the text)."""
