@@ -87,7 +87,7 @@ def actions_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT
     wh = _warehouse(spark, warehouse, "actions-daily")
     feed = FEEDS["actions"]
     prior_raw = raw_table(spark, folder, feed, wh)
-    before = _history_before(wh, "actions_history", history.replay_batches(rc.stage_actions(prior_raw), ACTION_KEY, rc.ACTION_MODEL))
+    before = _history_before(wh, "actions_history", rc.action_batch_history(prior_raw))
     raw = _load(spark, folder, "actions", wh, as_of, env)
     wh.write_version("actions_staging", rc.stage_actions(raw).select(*rc.ACTION_MODEL))
     current = wh.write_version("actions_current", rc.current_actions(raw))
@@ -105,9 +105,7 @@ def transactions_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_IN
     wh = _warehouse(spark, warehouse, "transactions-daily")
     feed = FEEDS["transaction"]
     prior_raw = raw_table(spark, folder, feed, wh)
-    eligible = rc.pb_code(F.col("technical_payment_center_code"))
-    prior = history.replay_batches(rc.stage_transactions(prior_raw), TRANSACTION_KEY, rc.TRANSACTION_MODEL, eligible=eligible)
-    before = _history_before(wh, "transactions_history", prior)
+    before = _history_before(wh, "transactions_history", rc.transaction_batch_history(prior_raw))
     raw = _load(spark, folder, "transaction", wh, as_of, env)
     wh.write_version("transactions_staging", rc.stage_transactions(raw).select(*rc.TRANSACTION_MODEL))
     current = wh.write_version("transactions_current", rc.current_transactions(raw))

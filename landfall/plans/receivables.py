@@ -90,15 +90,26 @@ def actions_history(spark: SparkSession, folder: str, warehouse: Warehouse | Non
     """Action history as daily snapshots build it, one merge per load batch in load order;
     written as a new table version and published as a view."""
     wh = warehouse or Warehouse(spark, run_dir(spark, "actions-history"))
-    hist = history.replay_batches(stage_actions(table(spark, folder, "action_extract_raw")), ACTION_KEY, ACTION_MODEL)
+    hist = action_batch_history(table(spark, folder, "action_extract_raw"))
     out = wh.write_version("actions_history", hist)
     wh.publish_view("ACTIONS_HISTORY", "actions_history")
     return out
 
 
+def action_batch_history(raw: DataFrame) -> DataFrame:
+    """History as one snapshot per load batch builds it.
+
+    Runs on typed landed rows: keeping the first copy per file load first would not
+    change any pick, since the picks already prefer the newest load, then the smallest
+    line, exactly the copy staging keeps. That saves a shuffle.
+    """
+    return history.replay_batches(typed_actions(raw), ACTION_KEY, ACTION_MODEL)
+
+
 def action_backfill_history(raw: DataFrame, before: str | None = None) -> DataFrame:
-    """History replayed extract by extract, optionally from extracts dated before ``before``."""
-    staged = stage_actions(raw)
+    """History replayed extract by extract, optionally from extracts dated before ``before``
+    (on typed landed rows, as in :func:`action_batch_history`)."""
+    staged = typed_actions(raw)
     if before is not None:
         staged = staged.where(F.col("extraction_date") < F.lit(before).cast("timestamp_ntz"))
     return history.replay_extracts(staged, ACTION_KEY, ACTION_MODEL)
@@ -197,15 +208,22 @@ def transactions_history(spark: SparkSession, folder: str, warehouse: Warehouse
     """Open-item history as daily snapshots build it from the filtered current state;
     written as a new version and published as a view."""
     wh = warehouse or Warehouse(spark, run_dir(spark, "transactions-history"))
-    staged = stage_transactions(table(spark, folder, "transaction_extract_raw"))
-    hist = history.replay_batches(staged, TRANSACTION_KEY, TRANSACTION_MODEL, eligible=pb_code(F.col("technical_payment_center_code")))
+    hist = transaction_batch_history(table(spark, folder, "transaction_extract_raw"))
     out = wh.write_version("transactions_history", hist)
     wh.publish_view("TRANSACTIONS_HISTORY", "transactions_history")
     return out
 
 
+def transaction_batch_history(raw: DataFrame) -> DataFrame:
+    """Open-item history as one snapshot per load batch builds it, from the ``-PB``
+    current state (on typed landed rows, as in :func:`action_batch_history`)."""
+    code = F.col("technical_payment_center_code")
+    return history.replay_batches(typed_transactions(raw), TRANSACTION_KEY, TRANSACTION_MODEL, eligible=pb_code(code))
+
+
 def transaction_backfill_history(raw: DataFrame) -> DataFrame:
-    staged = stage_transactions(raw)
+    """Open-item history replayed extract by extract with the ``-PB`` filter per extract."""
+    staged = typed_transactions(raw)
     return history.replay_extracts(staged, TRANSACTION_KEY, TRANSACTION_MODEL, eligible=pb_code(F.col("technical_payment_center_code")))
 
 

@@ -33,7 +33,7 @@ def _brute_rows(versions, key):
 def test_action_batch_replay_equals_step_by_step_merges(spark, data_root, scale):
     staged = rc.stage_actions(table(spark, os.path.join(data_root, scale), "action_extract_raw"))
     want = brute.replay_by_batch(staged.toPandas(), "unique_action_code")
-    got = history.replay_batches(staged, "unique_action_code", rc.ACTION_MODEL)
+    got = rc.action_batch_history(table(spark, os.path.join(data_root, scale), "action_extract_raw"))
     assert _rows(got, "unique_action_code") == _brute_rows(want, "unique_action_code")
 
 
@@ -45,7 +45,7 @@ def test_transaction_batch_replay_equals_step_by_step_merges(spark, data_root, s
         return isinstance(r["technical_payment_center_code"], str) and r["technical_payment_center_code"].endswith("-PB")
 
     want = brute.replay_by_batch(staged.toPandas(), "item_technical_number", pb)
-    got = history.replay_batches(staged, "item_technical_number", rc.TRANSACTION_MODEL, eligible=rc.pb_code(F.col("technical_payment_center_code")))
+    got = rc.transaction_batch_history(table(spark, os.path.join(data_root, scale), "transaction_extract_raw"))
     assert _rows(got, "item_technical_number") == _brute_rows(want, "item_technical_number")
 
 
