@@ -8,7 +8,6 @@ Running a job again with the same parameters and warehouse loads nothing new.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.operators import history
 from landfall.plans import readership as rd
