@@ -8,7 +8,7 @@ history is the SCD2 table a daily snapshot builds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.hashing import row_hash
@@ -305,3 +305,24 @@ def parse_ts_strict_report(spark: SparkSession, folder: str) -> DataFrame:
     invalid text fails the job."""
     raw = table(spark, folder, "transaction_extract_raw").select(F.col("extraction_date").alias("raw")).distinct()
     return raw.select("raw", parse_ts_strict(F.col("raw")).alias("parsed"))
+
+
+def history_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extraction day of the replayed action history: versions opened, versions closed,
+    and versions open at the end of the day.
+
+    Versions are first counted per day (partial counts before the shuffle); the running
+    open count is a cumulative sum over the small per-day table.
+    """
+    hist = action_backfill_history(table(spark, folder, "action_extract_raw"))
+    opened = hist.groupBy(F.to_date("valid_from").alias("change_date")).agg(F.count(F.lit(1)).alias("opened"))
+    closed = hist.where(F.col("valid_to").isNotNull()).groupBy(F.to_date("valid_to").alias("change_date")).agg(
+        F.count(F.lit(1)).alias("closed")
+    )
+    days = opened.join(closed, "change_date", "full_outer").select(
+        "change_date",
+        F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened"),
+        F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"),
+    )
+    running = Window.orderBy("change_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("open_versions", (F.sum("opened").over(running) - F.sum("closed").over(running)).cast("bigint"))
