@@ -70,19 +70,21 @@ def list_folder(spark, root: str) -> DataFrame:
 
 
 def lookback_filter(files: DataFrame, as_of: Column, days: int, inclusive: bool, column: str = "modified_at") -> DataFrame:
-    """Files modified after ``as_of`` minus ``days`` (at the cutoff only when inclusive)."""
+    """Files modified in the window of ``days`` before ``as_of``: after the cutoff (at the
+    cutoff only when inclusive) and not after the run instant."""
     cutoff = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
     keep = F.col(column) >= cutoff if inclusive else F.col(column) > cutoff
-    return files.where(keep)
+    return files.where(keep & (F.col(column) <= as_of))
 
 
 def feed_lookback(files: DataFrame, as_of: Column, rules: Mapping[str, tuple[int, bool]] = FEED_LOOKBACK) -> DataFrame:
-    """Files inside their own feed's lookback window; feeds without a rule are dropped."""
+    """Files inside their own feed's lookback window before ``as_of``; feeds without a rule
+    are dropped."""
     keep = None
     for feed, (days, inclusive) in rules.items():
         cutoff = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
         inside = F.col("modified_at") >= cutoff if inclusive else F.col("modified_at") > cutoff
-        cond = (F.col("feed") == feed) & inside
+        cond = (F.col("feed") == feed) & inside & (F.col("modified_at") <= as_of)
         keep = cond if keep is None else keep | cond
     return files.where(keep)
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators import history
+from pyspark.sql import functions as F
+
+from landfall.operators import dedup, history
 from landfall.plans import readership as rd
 from landfall.plans import receivables as rc
-from landfall.plans.ingest import FEEDS, RUN_INSTANT, raw_table, run_feed
+from landfall.plans.ingest import FEEDS, RUN_INSTANT, FeedRun, raw_table, run_feed
 from landfall.schemas import ACTION_KEY, TRANSACTION_KEY
 from landfall.session import run_dir
-from landfall.storage import Warehouse
+from landfall.storage import HistoryStore, Warehouse
 
 
 def _warehouse(spark: SparkSession, warehouse: Warehouse | None, name: str) -> Warehouse:
@@ -72,45 +74,69 @@ def readership_csv_segment_job(spark: SparkSession, folder: str, as_of: str = RU
 
 
 # Receivables -------------------------------------------------------------------------------
+#
+# The receivables jobs are incremental: staging is append-only (a load's staging rows
+# never change), the current state is the previous state plus the newly landed rows, and
+# the history keeps closed rows append-only and rewrites only the open rows. The first
+# run in a warehouse builds all three from the rows landed before.
+
+
+def _staging(wh: Warehouse, name: str, stage, prior_raw: DataFrame, run: FeedRun, columns) -> None:
+    if wh.current_path(f"{name}_initial") is None:
+        wh.write_version(f"{name}_initial", stage(prior_raw).select(*columns))
+    if run.landed is not None:
+        wh.replace_raw_batch(name, run.batch_id, stage(run.landed).select(*columns).withColumn("batch_id", F.lit(run.batch_id)))
 
 
-def _history_before(wh: Warehouse, name: str, prior: DataFrame) -> DataFrame:
-    """The current version of history ``name``, or ``prior`` written as its first version."""
-    current = wh.current(name)
-    return current if current is not None else wh.write_version(name, prior)
+def _state(wh: Warehouse, name: str, key: str, typed, prior_raw: DataFrame, run: FeedRun) -> DataFrame:
+    """Newest row per key: from the previous state plus the new rows, else from all rows."""
+    previous = wh.current(name)
+    if previous is None:
+        state = dedup.current_state(typed(prior_raw if run.landed is None else prior_raw.unionByName(run.landed.select(*prior_raw.columns))), key)
+    else:
+        state = previous
+        if run.landed is not None:
+            state = dedup.current_state(previous.unionByName(typed(run.landed.select(*prior_raw.columns))), key)
+    return wh.write_version(name, state)
 
 
 def actions_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                       warehouse: Warehouse | None = None) -> DataFrame:
-    """Route and load new Actions extracts, rebuild staging and current state, merge history."""
+    """Route and load new Actions extracts, update staging and current state, merge history."""
     wh = _warehouse(spark, warehouse, "actions-daily")
     feed = FEEDS["actions"]
     prior_raw = raw_table(spark, folder, feed, wh)
-    before = _history_before(wh, "actions_history", rc.action_batch_history(prior_raw))
-    raw = _load(spark, folder, "actions", wh, as_of, env)
-    wh.write_version("actions_staging", rc.stage_actions(raw).select(*rc.ACTION_MODEL))
-    current = wh.write_version("actions_current", rc.current_actions(raw))
-    wh.write_version("actions_history", history.merge_history(before, current, ACTION_KEY, rc.ACTION_MODEL))
+    store = HistoryStore(wh, "actions_history")
+    if not store.exists():
+        store.apply(rc.action_batch_history(prior_raw), "initial")
+    run = run_feed(spark, folder, feed, wh, as_of, env)
+    _staging(wh, "actions_staging", rc.stage_actions, prior_raw, run, rc.ACTION_MODEL)
+    current = _state(wh, "actions_current", ACTION_KEY, rc.typed_actions, prior_raw, run)
+    store.apply(history.merge_open(store.open_rows(), current, ACTION_KEY, rc.ACTION_MODEL), run.batch_id)
     if env == "prod":
-        wh.publish_view("ACTIONS_HISTORY", "actions_history")
+        store.publish_view("ACTIONS_HISTORY")
         wh.publish_view("ACTIONS_CURRENT", "actions_current")
     return current.select(*rc.ACTION_MODEL)
 
 
 def transactions_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                            warehouse: Warehouse | None = None) -> DataFrame:
-    """Route and load new Transaction extracts, rebuild staging and the -PB current state,
-    merge history."""
+    """Route and load new Transaction extracts, update staging and the ``-PB`` current
+    state, merge history. The unfiltered newest row per item is kept as state, since a
+    newer row outside ``-PB`` must still displace older ``-PB`` rows."""
     wh = _warehouse(spark, warehouse, "transactions-daily")
     feed = FEEDS["transaction"]
     prior_raw = raw_table(spark, folder, feed, wh)
-    before = _history_before(wh, "transactions_history", rc.transaction_batch_history(prior_raw))
-    raw = _load(spark, folder, "transaction", wh, as_of, env)
-    wh.write_version("transactions_staging", rc.stage_transactions(raw).select(*rc.TRANSACTION_MODEL))
-    current = wh.write_version("transactions_current", rc.current_transactions(raw))
-    wh.write_version("transactions_history", history.merge_history(before, current, TRANSACTION_KEY, rc.TRANSACTION_MODEL))
+    store = HistoryStore(wh, "transactions_history")
+    if not store.exists():
+        store.apply(rc.transaction_batch_history(prior_raw), "initial")
+    run = run_feed(spark, folder, feed, wh, as_of, env)
+    _staging(wh, "transactions_staging", rc.stage_transactions, prior_raw, run, rc.TRANSACTION_MODEL)
+    newest = _state(wh, "transactions_newest", TRANSACTION_KEY, rc.typed_transactions, prior_raw, run)
+    current = wh.write_version("transactions_current", newest.where(rc.pb_code(F.col("technical_payment_center_code"))))
+    store.apply(history.merge_open(store.open_rows(), current, TRANSACTION_KEY, rc.TRANSACTION_MODEL), run.batch_id)
     if env == "prod":
-        wh.publish_view("TRANSACTIONS_HISTORY", "transactions_history")
+        store.publish_view("TRANSACTIONS_HISTORY")
         wh.publish_view("TRANSACTIONS_CURRENT", "transactions_current")
     return current.select(*rc.TRANSACTION_MODEL)
 

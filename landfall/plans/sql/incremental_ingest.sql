@@ -3,9 +3,9 @@ WITH listed AS (
     SELECT * FROM feed_files WHERE size_bytes > 0 AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
 ), recent AS (
     SELECT * FROM listed
-    WHERE (feed IN ('readership_csv', 'readership_zip', 'readership_csv_segment') AND modified_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 7 DAY)
-       OR (feed IN ('readership_xlsx_banner', 'readership_xlsx_spacer') AND modified_at > TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 7 DAY)
-       OR (feed IN ('transaction', 'actions', 'kpi', 'other') AND modified_at > TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 20 DAY)
+    WHERE (feed IN ('readership_csv', 'readership_zip', 'readership_csv_segment') AND modified_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 7 DAY AND modified_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
+       OR (feed IN ('readership_xlsx_banner', 'readership_xlsx_spacer') AND modified_at > TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 7 DAY AND modified_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
+       OR (feed IN ('transaction', 'actions', 'kpi', 'other') AND modified_at > TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 20 DAY AND modified_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')
 ), unseen AS (
     SELECT * FROM recent r WHERE NOT EXISTS (SELECT 1 FROM file_ledger l WHERE l.env = 'prod' AND l.file_name = r.file_name)
 ), named AS (

@@ -114,3 +114,50 @@ class Warehouse:
         if path is None:
             raise ValueError(f"table {name} has no version to publish")
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.upper()} AS SELECT * FROM parquet.`{path}`")
+
+
+class HistoryStore:
+    """A type-2 history kept as an append-only closed part and a versioned open part.
+
+    Closed rows never change, so a merge appends the rows it closes and rewrites only the
+    open rows (one per key); a daily merge costs the open rows, not the whole history.
+    The published view is the union of both parts.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.wh = warehouse
+        self.name = name
+        self.closed_path = f"{warehouse.root}/history/{name}/closed"
+
+    def open_rows(self) -> DataFrame | None:
+        return self.wh.current(f"{self.name}_open")
+
+    def closed_rows(self) -> DataFrame | None:
+        df = self.wh._read(self.closed_path)
+        return None if df is None else df.drop("batch_id")
+
+    def exists(self) -> bool:
+        return self.wh.current_path(f"{self.name}_open") is not None
+
+    def apply(self, rows: DataFrame, batch_id: str) -> None:
+        """Store merge output (or a whole first history): closed rows are appended under
+        ``batch_id``, open rows become the new open version."""
+        path = f"{self.wh.root}/_runs/{batch_id}/{self.name}"
+        rows.write.mode("overwrite").parquet(path)
+        rows = self.wh.spark.read.parquet(path)
+        closed = rows.where(F.col("valid_to").isNotNull())
+        closed.write.mode("overwrite").parquet(f"{self.closed_path}/batch_id={batch_id}")
+        self.wh.write_version(f"{self.name}_open", rows.where(F.col("valid_to").isNull()))
+
+    def table(self) -> DataFrame:
+        open_rows = self.open_rows()
+        closed = self.closed_rows()
+        return open_rows if closed is None else closed.select(*open_rows.columns).unionByName(open_rows)
+
+    def publish_view(self, view: str) -> None:
+        open_path = self.wh.current_path(f"{self.name}_open")
+        cols = ", ".join(f"`{c}`" for c in self.open_rows().columns)
+        query = f"SELECT {cols} FROM parquet.`{open_path}`"
+        if self.closed_rows() is not None:
+            query = f"SELECT {cols} FROM parquet.`{self.closed_path}` UNION ALL " + query
+        self.wh.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.upper()} AS {query}")

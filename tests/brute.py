@@ -43,12 +43,12 @@ def merge_once(history: dict, current: dict) -> None:
 
 def replay_by_batch(rows: pd.DataFrame, key: str, eligible=None) -> list[dict]:
     """History after merging the current state of all rows loaded so far, batch by batch."""
+    first = rows.groupby("batch_id")["last_updated_datetime"].min().reset_index().sort_values(["last_updated_datetime", "batch_id"])
     rows = rows[rows[key].notna()]
-    batches = rows[["last_updated_datetime", "batch_id"]].drop_duplicates().sort_values(["last_updated_datetime", "batch_id"])
     history: dict = {}
     best: dict = {}
-    for lud, batch in batches.itertuples(index=False):
-        part = rows[(rows["last_updated_datetime"] == lud) & (rows["batch_id"] == batch)]
+    for _, batch in first.itertuples(index=False):
+        part = rows[rows["batch_id"] == batch]
         for rec in part.to_dict("records"):
             k = rec[key]
             if k not in best or _rank_key(rec) > _rank_key(best[k]):

@@ -119,3 +119,28 @@ def test_raw_rows_are_text_exactly_as_parsed(spark, data_root):
     b = parsed.join(appended.select("source_file").distinct(), "source_file").select("source_file", "source_line", *READERSHIP_CSV_COLUMNS)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert all(t == "string" for c, t in appended.dtypes if c != "source_line")
+
+
+def test_two_incremental_runs_equal_a_full_rebuild(spark, data_root):
+    folder, wh = _folder(data_root), _wh(spark)
+    jobs.actions_daily_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    current = jobs.actions_daily_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
+    raw = raw_table(spark, folder, FEEDS["actions"], wh)
+    assert wh.landed("action_extract_raw").select("batch_id").distinct().count() == 2
+    full_current = receivables.current_actions(raw).select(*receivables.ACTION_MODEL)
+    assert current.exceptAll(full_current).count() == 0 and full_current.exceptAll(current).count() == 0
+    kept = spark.table("ACTIONS_HISTORY")
+    full = receivables.action_batch_history(raw).select(*kept.columns)
+    assert kept.exceptAll(full).count() == 0 and full.exceptAll(kept).count() == 0
+
+
+def test_two_incremental_transaction_runs_equal_a_full_rebuild(spark, data_root):
+    folder, wh = _folder(data_root), _wh(spark)
+    jobs.transactions_daily_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    current = jobs.transactions_daily_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
+    raw = raw_table(spark, folder, FEEDS["transaction"], wh)
+    full_current = receivables.current_transactions(raw).select(*receivables.TRANSACTION_MODEL)
+    assert current.exceptAll(full_current).count() == 0 and full_current.exceptAll(current).count() == 0
+    kept = spark.table("TRANSACTIONS_HISTORY")
+    full = receivables.transaction_batch_history(raw).select(*kept.columns)
+    assert kept.exceptAll(full).count() == 0 and full.exceptAll(kept).count() == 0
