@@ -47,7 +47,7 @@ def replay_by_batch(rows: pd.DataFrame, key: str, eligible=None) -> list[dict]:
     rows = rows[rows[key].notna()]
     history: dict = {}
     best: dict = {}
-    for _, batch in first.itertuples(index=False):
+    for batch, _ in first.itertuples(index=False):
         part = rows[rows["batch_id"] == batch]
         for rec in part.to_dict("records"):
             k = rec[key]
