@@ -19,11 +19,6 @@ def row_hash(columns: Sequence[str | Column]) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
-def array_hash(values: Column) -> Column:
-    """:func:`row_hash` over the elements of an array of strings."""
-    return F.md5(F.array_join(F.transform(values, lambda v: F.coalesce(v, F.lit(""))), "|"))
-
-
 def scd_id(key: Column | str, updated_at: Column | str) -> Column:
     """History row id: MD5 of the key, ``|`` and ``updated_at`` as ``yyyy-MM-dd HH:mm:ss``."""
     k = F.col(key) if isinstance(key, str) else key

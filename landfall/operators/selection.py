@@ -56,11 +56,13 @@ def file_manifest(files: DataFrame) -> DataFrame:
 def list_folder(spark, root: str) -> DataFrame:
     """A landing folder listed and read with Spark, in the shape of a delivered-files table.
 
-    Columns ``path, file_name, modified_at, size_bytes, content``; Spark's binary file
-    source already skips hidden and ``_``-prefixed files.
+    Columns ``file_id`` (a stable hash of the path), ``path, file_name, modified_at,
+    size_bytes, content``; Spark's binary file source already skips hidden and
+    ``_``-prefixed files, and reads ``content`` only where it is selected.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return raw.select(
+        F.xxhash64("path").alias("file_id"),
         "path",
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),

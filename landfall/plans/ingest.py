@@ -20,8 +20,8 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,7 +128,6 @@ class Feed:
     name_rule: Callable[[Column], Column] | None = None
     route: str | None = None
     base_table: str | None = None
-    extra: Mapping[str, str] = field(default_factory=dict)
 
 
 def _lookback(name: str) -> dict:
@@ -210,9 +209,34 @@ def load_stamp(run_at: Column, load_order: Column) -> Column:
     return F.date_format(instant, "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
+def contents_from_table(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """File contents of the chosen files, from a table of delivered files."""
+    return files.join(chosen.select("path"), "path", "left_semi").select("file_name", "content")
+
+
+def contents_from_folder(spark: SparkSession, root: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A contents reader for a real landing folder: only the chosen files are read, by
+    path, with Spark's binary file source. The path list of one run is small (one entry
+    per new file), so it is collected to the driver to drive the scan."""
+
+    def read(files: DataFrame, chosen: DataFrame) -> DataFrame:
+        paths = [f"{root.rstrip('/')}/{r[0]}" for r in chosen.select("path").collect()]
+        if not paths:
+            return files.select("file_name", "content").limit(0)
+        raw = spark.read.format("binaryFile").load(paths)
+        return raw.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+
+    return read
+
+
 def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse, as_of: str = RUN_INSTANT, env: str = "prod",
-             files: DataFrame | None = None) -> FeedRun:
-    """Run the daily load of one feed against ``warehouse``; see the module text."""
+             files: DataFrame | None = None,
+             contents: Callable[[DataFrame, DataFrame], DataFrame] = contents_from_table) -> FeedRun:
+    """Run the daily load of one feed against ``warehouse``; see the module text.
+
+    ``files`` is the listing (``path`` relative to the landing root, ``file_name``,
+    ``modified_at``, ``size_bytes``); ``contents`` reads the bytes of the chosen files.
+    """
     files = files if files is not None else table(spark, folder, "feed_files")
     ledger = warehouse.ledger("file_ledger", table(spark, folder, "file_ledger"))
     run_at = ts(as_of)
@@ -221,9 +245,8 @@ def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse,
     chosen_path = f"{warehouse.root}/_runs/{batch_id}/files"
     chosen.write.parquet(chosen_path)
     chosen = spark.read.parquet(chosen_path)
-    contents = files.join(chosen.select("path"), "path", "left_semi").select("file_name", "content")
     staged_path = f"{warehouse.root}/_runs/{batch_id}/parsed"
-    feed.parse(contents).write.parquet(staged_path)
+    feed.parse(contents(files, chosen)).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     info = chosen.select("file_name", "load_order")
     good = staged.where(F.col("_reason").isNull()).join(info, "file_name")

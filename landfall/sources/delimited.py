@@ -106,11 +106,6 @@ def parse_delimited(files: DataFrame, sep: str, quoted: bool, receivables_names:
     )
 
 
-def bind_by_name(fields: Column, header: Column, name: str) -> Column:
-    """The field under header ``name``, NULL when the file lacks that column or the record is short."""
-    return F.get(fields, (F.array_position(header, F.lit(name)) - 1).cast("int"))
-
-
 def explode_records(parsed: DataFrame, columns: Sequence[str], sep: str, quoted: bool, drop_long: bool) -> DataFrame:
     """One row per data record, fields bound to ``columns`` by header name, null tokens
     as NULL.

@@ -144,3 +144,36 @@ def test_two_incremental_transaction_runs_equal_a_full_rebuild(spark, data_root)
     kept = spark.table("TRANSACTIONS_HISTORY")
     full = receivables.transaction_batch_history(raw).select(*kept.columns)
     assert kept.exceptAll(full).count() == 0 and full.exceptAll(kept).count() == 0
+
+
+def test_feed_run_over_a_real_folder_reads_only_new_files(spark, data_root):
+    """The same run over files on disk: listed with the binary file source, and only the
+    chosen files' bytes read."""
+    import datetime as dt
+    import os as _os
+
+    folder = _folder(data_root)
+    root = tempfile.mkdtemp(prefix="landing-", dir=spark.conf.get("spark.checkpoint.dir"))
+    delivered = table(spark, folder, "feed_files").where(F.col("path").startswith("landing/inbox/readership/")).collect()
+    for r in delivered:
+        target = _os.path.join(root, r["path"])
+        _os.makedirs(_os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(bytes(r["content"]))
+        stamp = r["modified_at"].replace(tzinfo=dt.timezone.utc).timestamp()
+        _os.utime(target, (stamp, stamp))
+    listed = selection_list(spark, root)
+    wh = _wh(spark)
+    run = run_feed(spark, folder, FEEDS["readership_csv"], wh, files=listed, contents=ingest.contents_from_folder(spark, root))
+    ref = run_feed(spark, folder, FEEDS["readership_csv"], _wh(spark))
+    cols = ["source_file", "source_line", *READERSHIP_CSV_COLUMNS]
+    a, b = run.landed.select(*cols), ref.landed.select(*cols)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def selection_list(spark, root):
+    from landfall.operators.selection import list_folder
+
+    listed = list_folder(spark, root)
+    prefix = "file:" + root.rstrip("/") + "/"
+    return listed.withColumn("path", F.regexp_replace("path", "^" + prefix.replace(".", "\\\\."), ""))
