@@ -210,3 +210,14 @@ def test_ad_report_flattening(spark):
     assert outer.where("campaign_id = 'C0'").select("adgroup_pos").first()[0] is None
     cost = ad_spend_model(reports).where("cost IS NOT NULL").select("cost").first()[0]
     assert str(cost) == "1.500000"
+
+
+def test_workbook_without_a_header_label_is_rejected(spark):
+    from landfall.plans.ingest import FEEDS
+
+    good = _xlsx('<row r="3"><c r="A3" t="s"><v>0</v></c></row><row r="4"><c r="A4" t="s"><v>1</v></c></row>', ["LSEG Doc ID", "R1"])
+    bad = _xlsx('<row r="3"><c r="A3" t="s"><v>0</v></c></row>', ["Doc"])
+    parsed = FEEDS["readership_xlsx_spacer"].parse(files(spark, ("good.xlsx", good), ("bad.xlsx", bad), ("junk.xlsx", b"junk")))
+    reasons = {r["file_name"]: r["_reason"] for r in parsed.where("_reason IS NOT NULL").collect()}
+    assert reasons == {"bad.xlsx": "no_header", "junk.xlsx": "unreadable"}
+    assert [r["refinitiv_doc_id"] for r in parsed.where("_reason IS NULL").collect()] == ["R1"]
