@@ -31,46 +31,86 @@ def _load(spark, folder, feed_name, warehouse, as_of, env) -> DataFrame:
 
 
 # Readership ----------------------------------------------------------------------------------
+#
+# The readership jobs are incremental too. Latest-load deduplication keeps its state
+# (one raw row per event) as a table: the new state is the latest copy per event over
+# the previous state plus the newly landed rows. Feeds without deduplication extend their
+# table by the new rows. The first run in a warehouse starts from every landed row.
+
+
+def _new_rows(prior_raw: DataFrame, run: FeedRun) -> DataFrame | None:
+    return None if run.landed is None else run.landed.select(*prior_raw.columns)
+
+
+def _latest_state(wh: Warehouse, name: str, key, prior_raw: DataFrame, run: FeedRun) -> DataFrame:
+    previous, new = wh.current(name), _new_rows(prior_raw, run)
+    if previous is None:
+        state = dedup.latest_load(prior_raw if new is None else prior_raw.unionByName(new), key)
+    elif new is None:
+        return previous
+    else:
+        state = dedup.latest_load(previous.unionByName(new), key)
+    return wh.write_version(name, state)
+
+
+def _appended(wh: Warehouse, name: str, model, prior_raw: DataFrame, run: FeedRun) -> DataFrame:
+    previous, new = wh.current(name), _new_rows(prior_raw, run)
+    if previous is None:
+        table_ = model(prior_raw if new is None else prior_raw.unionByName(new))
+    elif new is None:
+        return previous
+    else:
+        table_ = previous.unionByName(model(new))
+    return wh.write_version(name, table_)
+
+
+def _run(spark, folder, feed_name, wh, as_of, env) -> tuple[DataFrame, FeedRun]:
+    feed = FEEDS[feed_name]
+    prior_raw = raw_table(spark, folder, feed, wh)
+    return prior_raw, run_feed(spark, folder, feed, wh, as_of, env)
 
 
 def readership_csv_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                        warehouse: Warehouse | None = None) -> DataFrame:
-    """Load new readership CSV files, then rebuild the deduplicated readership table."""
+    """Load new readership CSV files, then update the deduplicated readership table."""
     wh = _warehouse(spark, warehouse, "readership-csv")
-    raw = _load(spark, folder, "readership_csv", wh, as_of, env)
-    return wh.write_version("readership_csv", rd.dedup_readership_csv(raw))
+    prior_raw, run = _run(spark, folder, "readership_csv", wh, as_of, env)
+    state = _latest_state(wh, "readership_csv_latest", rd.CSV_EVENT_KEY, prior_raw, run)
+    return wh.write_version("readership_csv", rd.readership_csv_model(state))
 
 
 def readership_zip_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                        warehouse: Warehouse | None = None) -> DataFrame:
-    """Load new zipped view files, then rebuild the document-view table."""
+    """Load new zipped view files, then extend the document-view table."""
     wh = _warehouse(spark, warehouse, "readership-zip")
-    raw = _load(spark, folder, "readership_zip", wh, as_of, env)
-    return wh.write_version("document_views", rd.views_model(raw))
+    prior_raw, run = _run(spark, folder, "readership_zip", wh, as_of, env)
+    return _appended(wh, "document_views", rd.views_model, prior_raw, run)
 
 
 def readership_xlsx_banner_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
-    """Load new banner workbooks, then rebuild the workbook readership table."""
+    """Load new banner workbooks, then update the workbook readership table."""
     wh = _warehouse(spark, warehouse, "readership-banner")
-    raw = _load(spark, folder, "readership_xlsx_banner", wh, as_of, env)
-    return wh.write_version("research_reads", rd.banner_model(raw))
+    prior_raw, run = _run(spark, folder, "readership_xlsx_banner", wh, as_of, env)
+    state = _latest_state(wh, "research_reads_latest", rd.BANNER_EVENT_KEY, prior_raw, run)
+    return wh.write_version("research_reads", rd.banner_select(state))
 
 
 def readership_xlsx_spacer_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
-    """Load new spacer workbooks, then rebuild the workbook document-view table."""
+    """Load new spacer workbooks, then update the workbook document-view table."""
     wh = _warehouse(spark, warehouse, "readership-spacer")
-    raw = _load(spark, folder, "readership_xlsx_spacer", wh, as_of, env)
-    return wh.write_version("doc_views", rd.spacer_model(raw))
+    prior_raw, run = _run(spark, folder, "readership_xlsx_spacer", wh, as_of, env)
+    state = _latest_state(wh, "doc_views_latest", rd.SPACER_EVENT_KEY, prior_raw, run)
+    return wh.write_version("doc_views", rd.spacer_select(state))
 
 
 def readership_csv_segment_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
-    """Load new account-statistics files, then rebuild the buy-side segment table."""
+    """Load new account-statistics files, then extend the buy-side segment table."""
     wh = _warehouse(spark, warehouse, "readership-segment")
-    raw = _load(spark, folder, "readership_csv_segment", wh, as_of, env)
-    return wh.write_version("account_segment", rd.segment_model(raw))
+    prior_raw, run = _run(spark, folder, "readership_csv_segment", wh, as_of, env)
+    return _appended(wh, "account_segment", rd.segment_model, prior_raw, run)
 
 
 # Receivables -------------------------------------------------------------------------------

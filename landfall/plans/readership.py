@@ -64,7 +64,11 @@ def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_readership_csv(raw: DataFrame) -> DataFrame:
     """Latest-loaded copy of each CSV event, post and transaction dates parsed."""
-    latest = dedup.latest_load(raw, CSV_EVENT_KEY)
+    return readership_csv_model(dedup.latest_load(raw, CSV_EVENT_KEY))
+
+
+def readership_csv_model(latest: DataFrame) -> DataFrame:
+    """The readership table from already deduplicated rows: dates parsed."""
     cols = [
         parse_ts_auto(F.col(c)).alias(c) if c in ("post_date", "transaction_date") else F.col(c)
         for c in READERSHIP_CSV_COLUMNS
@@ -248,7 +252,11 @@ def split_doc_id_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def banner_model(landed: DataFrame) -> DataFrame:
     """Latest-loaded copy of each banner event, renamed and with read times parsed."""
-    latest = dedup.latest_load(landed, BANNER_EVENT_KEY)
+    return banner_select(dedup.latest_load(landed, BANNER_EVENT_KEY))
+
+
+def banner_select(latest: DataFrame) -> DataFrame:
+    """The workbook readership table from already deduplicated banner rows."""
     c = F.col
     return latest.select(
         split_doc_id(c("doc_id_contributor"), -2).alias("doc_id"),
@@ -278,8 +286,14 @@ def banner_model(landed: DataFrame) -> DataFrame:
 
 def spacer_model(landed: DataFrame) -> DataFrame:
     """Latest-loaded copy of each spacer event without ``RT`` documents, dates parsed."""
-    kept = landed.where(~F.col("local_doc_id").startswith("RT"))
-    latest = dedup.latest_load(kept, SPACER_EVENT_KEY)
+    return spacer_select(dedup.latest_load(landed.where(~F.col("local_doc_id").startswith("RT")), SPACER_EVENT_KEY))
+
+
+def spacer_select(latest: DataFrame) -> DataFrame:
+    """The document-view table from already deduplicated spacer rows. ``RT`` documents are
+    dropped here too; the document id is part of the event key, so dropping them before
+    or after deduplication gives the same rows."""
+    latest = latest.where(~F.col("local_doc_id").startswith("RT"))
     cols = []
     for c in SPACER_COLUMNS:
         if c == "local_doc_id":

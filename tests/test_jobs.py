@@ -177,3 +177,16 @@ def selection_list(spark, root):
     listed = list_folder(spark, root)
     prefix = "file:" + root.rstrip("/") + "/"
     return listed.withColumn("path", F.regexp_replace("path", "^" + prefix.replace(".", "\\\\."), ""))
+
+
+def test_two_incremental_readership_runs_equal_a_full_rebuild(spark, data_root):
+    folder, wh = _folder(data_root), _wh(spark)
+    jobs.readership_csv_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    out = jobs.readership_csv_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
+    assert wh.landed("read_events_raw").select("batch_id").distinct().count() == 2
+    full = readership.dedup_readership_csv(raw_table(spark, folder, FEEDS["readership_csv"], wh))
+    assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
+    views = jobs.readership_zip_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    views = jobs.readership_zip_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
+    full_views = readership.views_model(raw_table(spark, folder, FEEDS["readership_zip"], wh))
+    assert views.exceptAll(full_views).count() == 0 and full_views.exceptAll(views).count() == 0
