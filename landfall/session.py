@@ -40,17 +40,22 @@ def build_session(master: str = "local[*]", app_name: str = "landfall", shuffle_
     return configure(builder.getOrCreate())
 
 
+# Session key recording the fallback folder; ``spark.checkpoint.dir`` itself can only be
+# set when the session starts.
+_FALLBACK_KEY = "landfall.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that all executors reach. Where the
-    setting is unset (local runs and tests) a fresh temporary folder is created and
-    recorded in the session, so later calls agree.
+    setting is unset (local runs and tests) a fresh temporary folder is created once per
+    session and recorded under a session key, so later calls agree.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_FALLBACK_KEY, None)
     if not path:
         path = tempfile.mkdtemp(prefix="landfall-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set(_FALLBACK_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

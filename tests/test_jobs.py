@@ -12,12 +12,13 @@ from landfall.operators import ledger as ledgers
 from landfall.plans import ads, ingest, jobs, readership, receivables
 from landfall.plans.ingest import FEEDS, raw_table, run_feed
 from landfall.schemas import READERSHIP_CSV_COLUMNS
+from landfall.session import shared_dir
 from landfall.storage import Warehouse
 from landfall.tables import table
 
 
 def _wh(spark):
-    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir")))
+    return Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=shared_dir(spark)))
 
 
 def _folder(data_root):
@@ -153,7 +154,7 @@ def test_feed_run_over_a_real_folder_reads_only_new_files(spark, data_root):
     import os as _os
 
     folder = _folder(data_root)
-    root = tempfile.mkdtemp(prefix="landing-", dir=spark.conf.get("spark.checkpoint.dir"))
+    root = tempfile.mkdtemp(prefix="landing-", dir=shared_dir(spark))
     delivered = table(spark, folder, "feed_files").where(F.col("path").startswith("landing/inbox/readership/")).collect()
     for r in delivered:
         target = _os.path.join(root, r["path"])
