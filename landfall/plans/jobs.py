@@ -1,14 +1,15 @@
-"""Daily jobs: load a feed's new files, then rebuild its models and publish them.
+"""Daily jobs: load a feed's new files, then update its models and publish them.
 
 Each job function takes ``(spark, folder)`` plus run parameters and a warehouse (a new
-one under the shared folder when none is given), and returns the rebuilt model table.
-Running a job again with the same parameters and warehouse loads nothing new.
+one under the shared folder when none is given), and returns the updated model table.
+Running a job again with the same parameters and warehouse loads nothing new. Models
+are updated from their previous version plus the newly landed rows; the first run in a
+warehouse builds them from every landed row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from landfall.operators import dedup, history
@@ -24,15 +25,9 @@ def _warehouse(spark: SparkSession, warehouse: Warehouse | None, name: str) -> W
     return warehouse or Warehouse(spark, run_dir(spark, name))
 
 
-def _load(spark, folder, feed_name, warehouse, as_of, env) -> DataFrame:
-    feed = FEEDS[feed_name]
-    run_feed(spark, folder, feed, warehouse, as_of, env)
-    return raw_table(spark, folder, feed, warehouse)
-
-
 # Readership ----------------------------------------------------------------------------------
 #
-# The readership jobs are incremental too. Latest-load deduplication keeps its state
+# Latest-load deduplication keeps its state
 # (one raw row per event) as a table: the new state is the latest copy per event over
 # the previous state plus the newly landed rows. Feeds without deduplication extend their
 # table by the new rows. The first run in a warehouse starts from every landed row.
@@ -185,7 +180,7 @@ def kpi_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, en
                   warehouse: Warehouse | None = None) -> DataFrame:
     """Route and load new KPI extracts, then rebuild the pass-through KPI table (no view)."""
     wh = _warehouse(spark, warehouse, "kpi-daily")
-    raw = _load(spark, folder, "kpi", wh, as_of, env)
-    return wh.write_version("kpi_staging", rc.stage_kpis(raw).select(*rc.KPI_MODEL))
+    prior_raw, run = _run(spark, folder, "kpi", wh, as_of, env)
+    return _appended(wh, "kpi_staging", lambda raw: rc.stage_kpis(raw).select(*rc.KPI_MODEL), prior_raw, run)
 
 
