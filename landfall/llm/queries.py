@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import licenses, rules, shards, token_store
+from landfall.llm import decontamination, jaccard_join, licenses, rules, shards, token_store
 from landfall.llm.common import store
 from landfall.session import run_dir
 from landfall.tables import table
@@ -48,3 +48,16 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard of 8, with row counts that differ by one at most."""
     placed = shards.assign_shards(table(spark, folder, "documents"), shards=8, slack=0.0)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "home_shard")
+
+
+def decontamination_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its coverage and tiles."""
+    docs = decontamination.match_benchmark(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.explode("matches").alias("m")).select(
+        "doc_id", "m.item_id", "m.coverage", F.size("m.tiles").alias("n_tiles"), "m.tiles"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of similar texts."""
+    return jaccard_join.near_duplicates(table(spark, folder, "documents"))

@@ -14,14 +14,14 @@ that separates labelled bad from good documents best is used.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from landfall.llm.common import add_text_result, store
+
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -86,24 +86,13 @@ def measure_text(text: bytes | None) -> tuple[int, ...]:
     )
 
 
-def measure(docs: DataFrame, into: str = "measures", keep_text: bool = False) -> DataFrame:
-    """Add struct column ``into`` with the measures of ``text``; drop the text unless asked.
-
-    An input column named ``into`` is replaced."""
-    kept = [f for f in docs.schema.fields if f.name != into and (keep_text or f.name != "text")]
-    fields = pa.struct([(name, pa.int64()) for name in MEASURES])
-    names = [f.name for f in kept]
+def measure(docs: DataFrame, into: str = "measures") -> DataFrame:
+    """Replace ``text`` by struct column ``into`` with its measures."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            rows = [measure_text(t.as_py()) for t in texts]
-            columns = list(zip(*rows)) if rows else [()] * len(MEASURES)
-            struct = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], fields=list(fields))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], struct], names=[*names, into])
+    def prepare():
+        return lambda text: dict(zip(MEASURES, measure_text(text)))
 
-    schema = docs.select(*[F.col(f"`{n}`") for n in names]).schema.add(into, StructType([StructField(m, LongType()) for m in MEASURES]))
-    return docs.select(*[F.col(f"`{n}`") for n in names], F.col("text").cast("binary").alias("_text_bytes")).mapInArrow(work, schema)
+    return add_text_result(docs, into, StructType([StructField(m, LongType()) for m in MEASURES]), prepare)
 
 
 def severity(measures: str = "measures") -> Column:
@@ -211,8 +200,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
 
     Texts are measured twice, once for the cutoffs and once while filtering, so that they
     never need a shuffle. Columns of any name pass through; null texts are rejected."""
-    from landfall.llm.common import store
-
     measured = store(measure(docs.select("doc_id", "lang", "text")), "rule-measures")
     cutoffs = calibrate(measured, labels, **settings)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "lang", "text")
