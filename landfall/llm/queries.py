@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontamination, jaccard_join, licenses, rules, shards, token_store
+from landfall.llm import decontamination, jaccard_join, licenses, mixing, ordinal, rules, shards, token_store
 from landfall.llm.common import store
 from landfall.session import run_dir
 from landfall.tables import table
@@ -61,3 +61,26 @@ def decontamination_matches(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and its number of similar texts."""
     return jaccard_join.near_duplicates(table(spark, folder, "documents"))
+
+
+# Target shares of tokens in the training mixture.
+MIXTURE = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
+
+
+def label_domains(labels: DataFrame) -> DataFrame:
+    """``doc_id, domain``: toxic, else poor or clean by the quality label."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain posterior, rate and number of copies of every document in the mixture."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mixture(docs, label_domains(table(spark, folder, "labels")), MIXTURE)
+
+
+def graded_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good."""
+    labels = table(spark, folder, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return ordinal.grade_texts(table(spark, folder, "documents").select("doc_id", "text"), labels.select("doc_id", grade.alias("grade")))
