@@ -39,7 +39,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], sample_rows: int = 20_000) -> DataFrame:
+def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: tuple[str, ...], sample_rows: int = 10_000) -> DataFrame:
     """``docs`` without its text, with struct column ``mix``: ``n_tokens`` (words) and ``posterior``.
 
     ``labels`` has ``doc_id`` and ``domain`` (a name of ``domains``; others are ignored). The
@@ -71,24 +71,29 @@ def fit_rates(mixed: DataFrame, targets: list[float], tolerance: float = 0.002,
     """Steps after which the expected tokens of every domain meet ``targets``, to within
     ``tolerance`` of their sum, or come as near as ``most_steps`` allow.
 
-    The least-squares error of a domain is measured against the tokens it has now, which
-    makes a step length of 1 safe."""
+    The least-squares error is weighted by the inverse of the domains' overlap (tokens times
+    the products of posteriors). With that weight a gradient step of length 1 is safe, and it
+    meets the targets at once unless it would make rates negative."""
+    domains = range(len(targets))
+    tokens, posterior = F.col("mix.n_tokens"), F.col("mix.posterior")
 
-    def totals(steps: list[list[float]]) -> list[float]:
-        rate = rate_of(F.col("mix.posterior"), steps)
-        row = mixed.agg(*[F.sum(F.col("mix.n_tokens") * F.col("mix.posterior")[k] * rate) for k in range(len(targets))]).first()
-        return [x or 0.0 for x in row]
+    def sums(*values: Column) -> np.ndarray:
+        return np.array([x or 0.0 for x in mixed.agg(*[F.sum(tokens * v) for v in values]).first()])
 
+    def totals(steps: list[list[float]]) -> np.ndarray:
+        return sums(*[posterior[k] * rate_of(posterior, steps) for k in domains])
+
+    weight = np.linalg.pinv(sums(*[posterior[k] * posterior[j] for k in domains for j in domains]).reshape(len(targets), -1))
     steps: list[list[float]] = []
-    now = size = totals(steps)
-    while len(steps) < most_steps and max(abs(a - b) for a, b in zip(now, targets)) > tolerance * sum(targets):
-        steps.append([(a - b) / max(n, 1.0) for a, b, n in zip(now, targets, size)])
-        now = totals(steps)
+    gap = totals(steps) - targets
+    while len(steps) < most_steps and np.abs(gap).max() > tolerance * sum(targets):
+        steps.append((weight @ gap).tolist())
+        gap = totals(steps) - targets
     return steps
 
 
 def mixture(
-    docs: DataFrame, labels: DataFrame, weights: dict[str, float], scarce: str | None = None, snap: float = 0.25, sample_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float], scarce: str | None = None, snap: float = 0.25, sample_rows: int = 10_000
 ) -> DataFrame:
     """Rates for every row of ``docs``: its columns but ``text``, and ``n_tokens``,
     ``posterior`` (in the order of ``weights``), ``rate`` and ``copies``.

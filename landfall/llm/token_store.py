@@ -100,25 +100,44 @@ class Segment:
         return out
 
 
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
 class _Pieces(dict):
-    """Ids of text pieces that follow a space, as little-endian 32-bit integers.
+    """Ids of text pieces that follow a space (or, with an empty ``prefix``, anything else), as
+    little-endian 32-bit integers.
 
-    Byte-level tokenizers start a new token at a space before a visible character, so a
-    text can be cut there and each piece encoded once."""
+    A byte-level tokenizer starts a new token at a space before a visible character, at a
+    line break between visible characters and where punctuation follows letters. A text can be
+    cut there and each word encoded once. The first ``most`` words are remembered, which
+    keeps the common ones."""
 
-    def __init__(self, tokenizer, most: int = 400_000):
-        self.tokenizer, self.most = tokenizer, most
+    def __init__(self, tokenizer, prefix: str, bare: _Pieces | None = None, most: int = 400_000):
+        self.tokenizer, self.prefix, self.bare, self.most = tokenizer, prefix, self if bare is None else bare, most
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise LookupError("no token starts here")
-        ids = np.array(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= self.most:
-            self.clear()
-        if len(piece) < 64:
+        if "\n" in piece:
+            line, _, rest = piece.partition("\n")
+            if line and rest and not line[-1].isspace() and not rest[0].isspace():
+                return self[line] + self._encode("\n") + self.bare[rest]
+        word = piece.rstrip(PUNCTUATION)
+        if len(word) < len(piece) and word.isalpha():
+            return self[word] + self.bare[piece[len(word) :]]
+        ids = self._encode(self.prefix + piece)
+        if len(self) < self.most and len(piece) < 64:
             self[piece] = ids
         return ids
 
+    def _encode(self, text: str) -> bytes:
+        if text == "\n":  # asked for at every line break
+            ids = self.get(text)
+            if ids is None:
+                ids = self[text] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return ids
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 class Encoder:
     """Encodes whole texts with a tokenizer file of the ``tokenizers`` library."""
@@ -130,7 +149,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(content)
         pre = type(self.tokenizer.pre_tokenizer).__name__
         self.by_piece = pre == "ByteLevel" and self.tokenizer.normalizer is None
-        self.pieces = _Pieces(self.tokenizer)
+        self.pieces = _Pieces(self.tokenizer, " ", _Pieces(self.tokenizer, "", most=50_000))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
