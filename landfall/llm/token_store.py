@@ -175,7 +175,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
     text counts as empty. The tokenizer file is read by the driver and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        content = docs.sparkSession.sparkContext.broadcast(f.read())
+        held = docs.sparkSession.sparkContext.broadcast({"file": f.read()})
     schema = pa.schema([
         ("part", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
         ("lengths", pa.list_(pa.int64())), ("payload", pa.binary()),
@@ -183,7 +183,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
     end = np.array([end_id], "<u4").tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(content.value), TaskContext.get().partitionId()
+        # A broadcast value lives as long as the worker process, so the words that an encoder
+        # remembers serve all its later tasks.
+        if "encoder" not in held.value:
+            held.value["encoder"] = Encoder(held.value["file"])
+        encoder, part = held.value["encoder"], TaskContext.get().partitionId()
         first, size, doc_ids, texts = 0, 0, [], []
 
         def segment() -> pa.RecordBatch:
