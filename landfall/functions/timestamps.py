@@ -11,20 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Forms accepted by the automatic parser: (whole-text regex, Spark datetime pattern).
-_ISO_DATE = (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd")
+_ISO_DATE = (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd")
 _US = (
-    (r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy"),
-    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", "MM/dd/yyyy HH:mm"),
-    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$", "MM/dd/yyyy HH:mm:ss"),
+    (r"^\d{2}/\d{2}/\d{4}\z", "MM/dd/yyyy"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z", "MM/dd/yyyy HH:mm"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z", "MM/dd/yyyy HH:mm:ss"),
 )
 _DAY_MONTH_NAME = (
-    (r"^\d{1,2}-[A-Za-z]{3}-\d{4}$", "d-MMM-yyyy"),
-    (r"^\d{1,2}-[A-Za-z]{3}-\d{4} \d{1,2}:\d{2}$", "d-MMM-yyyy H:mm"),
+    (r"^\d{1,2}-[A-Za-z]{3}-\d{4}\z", "d-MMM-yyyy"),
+    (r"^\d{1,2}-[A-Za-z]{3}-\d{4} \d{1,2}:\d{2}\z", "d-MMM-yyyy H:mm"),
 )
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
-_EPOCH = r"^\d{1,12}$"
-_FORMAT_FORM = r"^\d{1,2}-[A-Za-z]{3}-\d{4} \d{1,2}:\d{2}$"
-_STRICT_FORM = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)\z"
+_EPOCH = r"^\d+\z"
+# Largest number of seconds that fits a timestamp in microseconds.
+_LAST_SECOND = 9_223_372_036_854
+_FORMAT_FORM = r"^\d{1,2}-[A-Za-z]{3}-\d{4} \d{1,2}:\d{2}\z"
+_STRICT_FORM = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}\z"
 
 
 def _col(col: Column | str) -> Column:
@@ -46,10 +48,12 @@ def parse_ts_auto(col: Column | str) -> Column:
     """
     s = F.trim(_col(col))
     iso = F.regexp_replace(F.regexp_replace(s, "Z$", ""), "T", " ")
+    iso = F.regexp_replace(iso, r"(\.\d{6})\d+$", "$1")  # timestamps hold microseconds
     branches = [(s.rlike(_ISO_TIME), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz"))]
     branches.append((s.rlike(_ISO_DATE[0]), _try_parse(s, _ISO_DATE[1])))
     branches += [(s.rlike(rx), _try_parse(s, pat)) for rx, pat in _US + _DAY_MONTH_NAME]
-    epoch = F.timestamp_seconds(s.cast("bigint")).cast("timestamp_ntz")
+    seconds = s.try_cast("decimal(38,0)")
+    epoch = F.timestamp_seconds(F.when(seconds <= _LAST_SECOND, seconds).cast("bigint")).cast("timestamp_ntz")
     branches.append((s.rlike(_EPOCH), epoch))
     out = None
     for cond, value in branches:

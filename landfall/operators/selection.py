@@ -72,11 +72,11 @@ def list_folder(spark, root: str) -> DataFrame:
 
 
 def lookback_filter(files: DataFrame, as_of: Column, days: int, inclusive: bool, column: str = "modified_at") -> DataFrame:
-    """Files modified in the window of ``days`` before ``as_of``: after the cutoff (at the
-    cutoff only when inclusive) and not after the run instant."""
+    """Files modified in the ``days`` before ``as_of`` or later: after the cutoff, and at
+    the cutoff only when inclusive."""
     cutoff = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
     keep = F.col(column) >= cutoff if inclusive else F.col(column) > cutoff
-    return files.where(keep & (F.col(column) <= as_of))
+    return files.where(keep)
 
 
 def feed_lookback(files: DataFrame, as_of: Column, rules: Mapping[str, tuple[int, bool]] = FEED_LOOKBACK) -> DataFrame:
@@ -86,7 +86,7 @@ def feed_lookback(files: DataFrame, as_of: Column, rules: Mapping[str, tuple[int
     for feed, (days, inclusive) in rules.items():
         cutoff = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
         inside = F.col("modified_at") >= cutoff if inclusive else F.col("modified_at") > cutoff
-        cond = (F.col("feed") == feed) & inside & (F.col("modified_at") <= as_of)
+        cond = (F.col("feed") == feed) & inside
         keep = cond if keep is None else keep | cond
     return files.where(keep)
 

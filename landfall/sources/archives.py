@@ -45,7 +45,7 @@ def _first_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         member = archive.read(infos[0])
                     else:
                         error = "empty"
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError, TypeError):
+            except Exception:  # whatever is wrong with one archive, the other files still load
                 error = "unreadable"
             members.append(member)
             errors.append(error)

@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import NULL_TOKENS, normalize_name_col, null_if_token
 
-# One record: quoted chunks (which may hold line breaks and doubled quotes), an
-# unterminated quote running to the end of the text, or plain text; ends at LF or end.
-_QUOTED_RECORD = r'((?:"[^"]*+"|"[^"]*+$|[^"\n]++)*+)(?:\n|$)'
 _PLAIN_RECORD = r"([^\n]*+)(?:\n|$)"
 
 
+def _quoted_record(sep: str) -> str:
+    """One record: quoted fields (which may hold line breaks and doubled quotes; an unterminated
+    one runs to the end of the text) and plain text; ends at LF or end. A quote opens a field
+    only where the field starts, elsewhere it is plain text."""
+    s = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
+    return rf'((?:(?<![^{s}\n])"(?:[^"]++|"")*+(?:"|$)|"|[^"\n]++)*+)(?:\n|$)'
+
+
 def _quoted_field(sep: str) -> str:
     # Every match starts with its separator, so no match is empty: an empty match would
     # make the regex engine skip the next character and lose a field.
     s = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
-    return rf'{s}("(?:[^"]++|"")*+"|[^{s}]*+)'
+    return rf'{s}("(?:[^"]++|"")*+(?:"[^{s}]*+|$)|[^{s}]*+)'
 
 
 def file_text(content: Column) -> Column:
@@ -36,17 +41,18 @@ def file_text(content: Column) -> Column:
     return F.regexp_replace(content.cast("string"), "^\ufeff", "")
 
 
-def split_records(text: Column, quoted: bool) -> Column:
+def split_records(text: Column, sep: str, quoted: bool) -> Column:
     """Array of the non-blank records of a text; a CR before the LF is removed."""
-    raw = F.regexp_extract_all(text, F.lit(_QUOTED_RECORD if quoted else _PLAIN_RECORD), 1)
+    raw = F.regexp_extract_all(text, F.lit(_quoted_record(sep) if quoted else _PLAIN_RECORD), 1)
     trimmed = F.transform(raw, lambda r: F.regexp_replace(r, "\r$", ""))
     return F.filter(trimmed, lambda r: r != "")
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Text inside the quotes, with doubled quotes undone, and any text after the closing quote."""
+    parts = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
+    inner, rest = F.regexp_extract(field, parts, 1), F.regexp_extract(field, parts, 2)
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def split_fields(record: Column, sep: str, quoted: bool) -> Column:
@@ -63,9 +69,9 @@ def null_tokens_in(values: Column) -> Column:
     return F.transform(values, lambda v: F.when(~F.array_contains(tokens, v), v))
 
 
-def _split_lines(text: Column, quoted: bool) -> Column:
+def _split_lines(text: Column, sep: str, quoted: bool) -> Column:
     if quoted:
-        return split_records(text, True)
+        return split_records(text, sep, True)
     return F.array_remove(F.split(text, "\r?\n", -1), "")
 
 
@@ -86,7 +92,7 @@ def parse_delimited(files: DataFrame, sep: str, quoted: bool, receivables_names:
     per file: later filters and per-record lambdas refer to the generated values and
     cannot be rewritten to parse the file again.
     """
-    lines = _split_lines(file_text(F.col("content")), quoted)
+    lines = _split_lines(file_text(F.col("content")), sep, quoted)
     per_file = files.select("file_name", lines.alias("_lines"))
     head = F.get(F.col("_lines"), 0)
     raw_header = F.when(head.isNotNull(), split_fields(head, sep, quoted))

@@ -110,7 +110,7 @@ def _grids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, content in zip(pdf["file_name"], pdf["content"]):
             try:
                 rows = sheet_rows(content)
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, IndexError, OSError, TypeError, EOFError):
+            except Exception:  # whatever is wrong with one workbook, the other files still load
                 names.append(name)
                 numbers.append(None)
                 cells.append(None)

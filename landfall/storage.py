@@ -27,8 +27,12 @@ class Warehouse:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            # Only a table that was never written counts as missing; any other failure must not
+            # look like an empty ledger.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     # Raw tables -----------------------------------------------------------------
     def raw_path(self, name: str) -> str:

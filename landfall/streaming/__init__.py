@@ -13,7 +13,7 @@ import time
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_with_restart(start, stop_after_batches: int = 1, timeout_s: float = 600.0) -> None:
+def run_with_restart(start, stop_after_batches: int = 1) -> None:
     """Run a stream, stop it after ``stop_after_batches`` micro-batches, restart it from the
     same checkpoint and let it drain everything available.
 
@@ -21,9 +21,8 @@ def run_with_restart(start, stop_after_batches: int = 1, timeout_s: float = 600.
     continuously (so it can be stopped mid-way), with True it stops once caught up.
     """
     first: StreamingQuery = start(False)
-    deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline:
+        while True:
             progress = first.lastProgress
             if first.exception() is not None:
                 raise first.exception()
@@ -35,6 +34,6 @@ def run_with_restart(start, stop_after_batches: int = 1, timeout_s: float = 600.
     finally:
         first.stop()
     second: StreamingQuery = start(True)
-    second.awaitTermination(timeout_s)
+    second.awaitTermination()
     if second.exception() is not None:
         raise second.exception()
