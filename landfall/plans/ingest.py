@@ -202,6 +202,16 @@ class FeedRun:
     ledger_rows: DataFrame
 
 
+def load_instant(warehouse: Warehouse, feed: Feed, as_of: str) -> Column:
+    """Instant that a run's load stamps count from: ``as_of``, or a second after the feed's last
+    logged load where that is later, so a file retried in a second run is stamped later."""
+    logged = warehouse.ledger("file_ledger")
+    if logged is None:
+        return ts(as_of)
+    last = logged.where(F.col("folder_name").contains(feed.folder.rstrip("/"))).select(F.max("current_time_utc").cast("string")).first()[0]
+    return ts(as_of) if last is None else F.greatest(ts(as_of), ts(last) + F.expr("INTERVAL 1 SECOND"))
+
+
 def load_stamp(run_at: Column, load_order: Column) -> Column:
     """Load stamp text of a file: the run instant plus its load order in microseconds, so
     later-loaded files carry later stamps."""
@@ -239,9 +249,9 @@ def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse,
     """
     files = files if files is not None else table(spark, folder, "feed_files")
     ledger = warehouse.ledger("file_ledger", table(spark, folder, "file_ledger"))
-    run_at = ts(as_of)
     batch_id = str(uuid.uuid4())
-    chosen = new_files(files, ledger, feed, run_at, env)
+    chosen = new_files(files, ledger, feed, ts(as_of), env)
+    run_at = load_instant(warehouse, feed, as_of)
     chosen_path = f"{warehouse.root}/_runs/{batch_id}/files"
     chosen.write.parquet(chosen_path)
     chosen = spark.read.parquet(chosen_path)
@@ -270,14 +280,17 @@ def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse,
     return FeedRun(feed, batch_id, chosen, landed_now, warehouse.rejects().where(F.col("batch_id") == batch_id), logged)
 
 
+def landed_before(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Rows of a feed's raw table from loads before the warehouse; none where the folder has no such table."""
+    if feed.base_table:
+        return table(spark, folder, feed.base_table)
+    schema = ", ".join([f"`{c}` string" for c in feed.columns] + ["last_updated_datetime string", "batch_id string", "source_file string", "source_line bigint"])
+    return spark.createDataFrame([], schema)
+
+
 def raw_table(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
     """A feed's whole raw table: earlier loads (when the folder has them) plus this warehouse's."""
-    base = table(spark, folder, feed.base_table) if feed.base_table else None
-    whole = warehouse.raw(feed.raw_table, base)
-    if whole is None:
-        schema = ", ".join([f"`{c}` string" for c in feed.columns] + ["last_updated_datetime string", "batch_id string", "source_file string", "source_line bigint"])
-        whole = spark.createDataFrame([], schema)
-    return whole
+    return warehouse.raw(feed.raw_table, landed_before(spark, folder, feed))
 
 
 # Whole-run reports ------------------------------------------------------------------------

@@ -3,154 +3,163 @@
 Each job function takes ``(spark, folder)`` plus run parameters and a warehouse (a new
 one under the shared folder when none is given), and returns the updated model table.
 Running a job again with the same parameters and warehouse loads nothing new. Models
-are updated from their previous version plus the newly landed rows; the first run in a
-warehouse builds them from every landed row.
+are updated from their previous version plus the logged batches they do not hold yet, so a
+run that stopped between two writes is made up for by the next one. The first run in a
+warehouse starts from the rows landed before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import dedup, history
 from landfall.plans import readership as rd
 from landfall.plans import receivables as rc
-from landfall.plans.ingest import FEEDS, RUN_INSTANT, FeedRun, raw_table, run_feed
+from landfall.plans.ingest import FEEDS, RUN_INSTANT, Feed, landed_before, run_feed
 from landfall.schemas import ACTION_KEY, TRANSACTION_KEY
 from landfall.session import run_dir
 from landfall.storage import HistoryStore, Warehouse
 
 
-def _warehouse(spark: SparkSession, warehouse: Warehouse | None, name: str) -> Warehouse:
-    return warehouse or Warehouse(spark, run_dir(spark, name))
+@dataclass(frozen=True)
+class Load:
+    """A feed after its daily run: rows landed before the warehouse existed, and the batches
+    logged in it since, in load order. Landed rows of loads that were never logged stay out of
+    the models, since their files are loaded again."""
 
+    warehouse: Warehouse
+    feed: Feed
+    before: DataFrame
+    logged: list[str]
 
-# Readership ----------------------------------------------------------------------------------
-#
-# Latest-load deduplication keeps its state
-# (one raw row per event) as a table: the new state is the latest copy per event over
-# the previous state plus the newly landed rows. Feeds without deduplication extend their
-# table by the new rows. The first run in a warehouse starts from every landed row.
+    def missing(self, name: str) -> list[str]:
+        """Logged batches that table ``name`` does not hold, also those of stopped runs."""
+        applied = self.warehouse.applied_batches(name)
+        return [b for b in self.logged if b not in applied]
 
+    def rows(self, batches: Sequence[str]) -> DataFrame:
+        """Landed rows of ``batches``."""
+        landed = self.warehouse.landed(self.feed.raw_table, self.before) if batches else None
+        return self.before.limit(0) if landed is None else landed.where(F.col("batch_id").isin(list(batches)))
 
-def _new_rows(prior_raw: DataFrame, run: FeedRun) -> DataFrame | None:
-    return None if run.landed is None else run.landed.select(*prior_raw.columns)
+
+def _load(spark: SparkSession, folder: str, feed_name: str, warehouse: Warehouse | None, as_of: str, env: str) -> Load:
+    """Run the daily load of a feed."""
+    feed = FEEDS[feed_name]
+    wh = warehouse or Warehouse(spark, run_dir(spark, feed_name.replace("_", "-")))
+    run_feed(spark, folder, feed, wh, as_of, env)
+    return Load(wh, feed, landed_before(spark, folder, feed), wh.logged_batches("file_ledger", feed.name, env))
 
 
-def _latest_state(wh: Warehouse, name: str, key, prior_raw: DataFrame, run: FeedRun) -> DataFrame:
-    previous, new = wh.current(name), _new_rows(prior_raw, run)
-    if previous is None:
-        state = dedup.latest_load(prior_raw if new is None else prior_raw.unionByName(new), key)
-    elif new is None:
+def _reduced(load: Load, name: str, reduce: Callable[[DataFrame], DataFrame],
+             prepare: Callable[[DataFrame], DataFrame] = lambda raw: raw) -> DataFrame:
+    """A table of one row per key: ``reduce`` over its previous version and the new rows."""
+    previous, batches = load.warehouse.current(name), load.missing(name)
+    if previous is not None and not batches:
         return previous
-    else:
-        state = dedup.latest_load(previous.unionByName(new), key)
-    return wh.write_version(name, state)
+    start = prepare(load.before) if previous is None else previous
+    return load.warehouse.write_version(name, reduce(start.unionByName(prepare(load.rows(batches)))), batches)
 
 
-def _appended(wh: Warehouse, name: str, model, prior_raw: DataFrame, run: FeedRun) -> DataFrame:
-    previous, new = wh.current(name), _new_rows(prior_raw, run)
-    if previous is None:
-        table_ = model(prior_raw if new is None else prior_raw.unionByName(new))
-    elif new is None:
-        return previous
-    else:
-        table_ = previous.unionByName(model(new))
-    return wh.write_version(name, table_)
+def _derived(load: Load, name: str, rows: DataFrame) -> DataFrame:
+    """A table rebuilt from another one whenever a load brought rows."""
+    previous, batches = load.warehouse.current(name), load.missing(name)
+    return previous if previous is not None and not batches else load.warehouse.write_version(name, rows, batches)
 
 
-def _run(spark, folder, feed_name, wh, as_of, env) -> tuple[DataFrame, FeedRun]:
-    feed = FEEDS[feed_name]
-    prior_raw = raw_table(spark, folder, feed, wh)
-    return prior_raw, run_feed(spark, folder, feed, wh, as_of, env)
+def _appended(load: Load, name: str, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A table that each load extends by its own rows."""
+    wh, batches = load.warehouse, load.missing(name)
+    if wh.current_path(name) is None:
+        wh.append_part(name, model(load.before.unionByName(load.rows(batches))), batches)
+    elif batches:
+        wh.append_part(name, model(load.rows(batches)), batches)
+    return wh.parts(name)
+
+
+# Readership ----------------------------------------------------------------------------------
+#
+# Latest-load deduplication keeps its state (one raw row per event) as a table. Feeds without
+# deduplication extend their table by the new rows.
 
 
 def readership_csv_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Load new readership CSV files, then update the deduplicated readership table."""
-    wh = _warehouse(spark, warehouse, "readership-csv")
-    prior_raw, run = _run(spark, folder, "readership_csv", wh, as_of, env)
-    state = _latest_state(wh, "readership_csv_latest", rd.CSV_EVENT_KEY, prior_raw, run)
-    return wh.write_version("readership_csv", rd.readership_csv_model(state))
+    load = _load(spark, folder, "readership_csv", warehouse, as_of, env)
+    state = _reduced(load, "readership_csv_latest", lambda rows: dedup.latest_load(rows, rd.CSV_EVENT_KEY))
+    return _derived(load, "readership_csv", rd.readership_csv_model(state))
 
 
 def readership_zip_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Load new zipped view files, then extend the document-view table."""
-    wh = _warehouse(spark, warehouse, "readership-zip")
-    prior_raw, run = _run(spark, folder, "readership_zip", wh, as_of, env)
-    return _appended(wh, "document_views", rd.views_model, prior_raw, run)
+    return _appended(_load(spark, folder, "readership_zip", warehouse, as_of, env), "document_views", rd.views_model)
 
 
 def readership_xlsx_banner_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Load new banner workbooks, then update the workbook readership table."""
-    wh = _warehouse(spark, warehouse, "readership-banner")
-    prior_raw, run = _run(spark, folder, "readership_xlsx_banner", wh, as_of, env)
-    state = _latest_state(wh, "research_reads_latest", rd.BANNER_EVENT_KEY, prior_raw, run)
-    return wh.write_version("research_reads", rd.banner_select(state))
+    load = _load(spark, folder, "readership_xlsx_banner", warehouse, as_of, env)
+    state = _reduced(load, "research_reads_latest", lambda rows: dedup.latest_load(rows, rd.BANNER_EVENT_KEY))
+    return _derived(load, "research_reads", rd.banner_select(state))
 
 
 def readership_xlsx_spacer_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Load new spacer workbooks, then update the workbook document-view table."""
-    wh = _warehouse(spark, warehouse, "readership-spacer")
-    prior_raw, run = _run(spark, folder, "readership_xlsx_spacer", wh, as_of, env)
-    state = _latest_state(wh, "doc_views_latest", rd.SPACER_EVENT_KEY, prior_raw, run)
-    return wh.write_version("doc_views", rd.spacer_select(state))
+    load = _load(spark, folder, "readership_xlsx_spacer", warehouse, as_of, env)
+    state = _reduced(load, "doc_views_latest", lambda rows: dedup.latest_load(rows, rd.SPACER_EVENT_KEY))
+    return _derived(load, "doc_views", rd.spacer_select(state))
 
 
 def readership_csv_segment_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Load new account-statistics files, then extend the buy-side segment table."""
-    wh = _warehouse(spark, warehouse, "readership-segment")
-    prior_raw, run = _run(spark, folder, "readership_csv_segment", wh, as_of, env)
-    return _appended(wh, "account_segment", rd.segment_model, prior_raw, run)
+    return _appended(_load(spark, folder, "readership_csv_segment", warehouse, as_of, env), "account_segment", rd.segment_model)
 
 
 # Receivables -------------------------------------------------------------------------------
 #
-# The receivables jobs are incremental: staging is append-only (a load's staging rows
-# never change), the current state is the previous state plus the newly landed rows, and
-# the history keeps closed rows append-only and rewrites only the open rows. The first
-# run in a warehouse builds all three from the rows landed before.
+# Staging is append-only (a load's staging rows never change), the current state is the
+# previous state plus the newly landed rows, and the history rewrites only its open rows.
 
 
-def _staging(wh: Warehouse, name: str, stage, prior_raw: DataFrame, run: FeedRun, columns) -> None:
-    if wh.current_path(f"{name}_initial") is None:
-        wh.write_version(f"{name}_initial", stage(prior_raw).select(*columns))
-    if run.landed is not None:
-        wh.replace_raw_batch(name, run.batch_id, stage(run.landed).select(*columns).withColumn("batch_id", F.lit(run.batch_id)))
+def _merged_history(load: Load, name: str, first: Callable[[DataFrame], DataFrame], state: Callable[[DataFrame], DataFrame],
+                    current: DataFrame, key: str, columns: Sequence[str]) -> HistoryStore:
+    """The history with every logged batch merged in, one step for each.
 
-
-def _state(wh: Warehouse, name: str, key: str, typed, prior_raw: DataFrame, run: FeedRun) -> DataFrame:
-    """Newest row per key: from the previous state plus the new rows, else from all rows."""
-    previous = wh.current(name)
-    if previous is None:
-        state = dedup.current_state(typed(prior_raw if run.landed is None else prior_raw.unionByName(run.landed.select(*prior_raw.columns))), key)
-    else:
-        state = previous
-        if run.landed is not None:
-            state = dedup.current_state(previous.unionByName(typed(run.landed.select(*prior_raw.columns))), key)
-    return wh.write_version(name, state)
+    The newest batch is merged from ``current``. Where a stopped run left earlier batches out,
+    the current state after each of them is computed anew with ``state``."""
+    store = HistoryStore(load.warehouse, name)
+    if not store.exists():
+        store.apply(first(load.before))
+    for batch in load.missing(name):
+        upto = load.logged[: load.logged.index(batch) + 1]
+        now = current if upto == load.logged else state(load.before.unionByName(load.rows(upto)))
+        store.apply(history.merge_open(store.open_rows(), now, key, columns), [batch])
+    return store
 
 
 def actions_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Route and load new Actions extracts, update staging and current state, merge history."""
-    wh = _warehouse(spark, warehouse, "actions-daily")
-    feed = FEEDS["actions"]
-    prior_raw = raw_table(spark, folder, feed, wh)
-    store = HistoryStore(wh, "actions_history")
-    if not store.exists():
-        store.apply(rc.action_batch_history(prior_raw), "initial")
-    run = run_feed(spark, folder, feed, wh, as_of, env)
-    _staging(wh, "actions_staging", rc.stage_actions, prior_raw, run, rc.ACTION_MODEL)
-    current = _state(wh, "actions_current", ACTION_KEY, rc.typed_actions, prior_raw, run)
-    store.apply(history.merge_open(store.open_rows(), current, ACTION_KEY, rc.ACTION_MODEL), run.batch_id)
+    load = _load(spark, folder, "actions", warehouse, as_of, env)
+    _appended(load, "actions_staging", lambda raw: rc.stage_actions(raw).select(*rc.ACTION_MODEL))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return dedup.current_state(rows, ACTION_KEY)
+
+    current = _reduced(load, "actions_current", newest, rc.typed_actions)
+    store = _merged_history(load, "actions_history", rc.action_batch_history, lambda raw: newest(rc.typed_actions(raw)),
+                            current, ACTION_KEY, rc.ACTION_MODEL)
     if env == "prod":
         store.publish_view("ACTIONS_HISTORY")
-        wh.publish_view("ACTIONS_CURRENT", "actions_current")
+        load.warehouse.publish_view("ACTIONS_CURRENT", "actions_current")
     return current.select(*rc.ACTION_MODEL)
 
 
@@ -159,28 +168,25 @@ def transactions_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_IN
     """Route and load new Transaction extracts, update staging and the ``-PB`` current
     state, merge history. The unfiltered newest row per item is kept as state, since a
     newer row outside ``-PB`` must still displace older ``-PB`` rows."""
-    wh = _warehouse(spark, warehouse, "transactions-daily")
-    feed = FEEDS["transaction"]
-    prior_raw = raw_table(spark, folder, feed, wh)
-    store = HistoryStore(wh, "transactions_history")
-    if not store.exists():
-        store.apply(rc.transaction_batch_history(prior_raw), "initial")
-    run = run_feed(spark, folder, feed, wh, as_of, env)
-    _staging(wh, "transactions_staging", rc.stage_transactions, prior_raw, run, rc.TRANSACTION_MODEL)
-    newest = _state(wh, "transactions_newest", TRANSACTION_KEY, rc.typed_transactions, prior_raw, run)
-    current = wh.write_version("transactions_current", newest.where(rc.pb_code(F.col("technical_payment_center_code"))))
-    store.apply(history.merge_open(store.open_rows(), current, TRANSACTION_KEY, rc.TRANSACTION_MODEL), run.batch_id)
+    load = _load(spark, folder, "transaction", warehouse, as_of, env)
+    _appended(load, "transactions_staging", lambda raw: rc.stage_transactions(raw).select(*rc.TRANSACTION_MODEL))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return dedup.current_state(rows, TRANSACTION_KEY)
+
+    def shown(rows: DataFrame) -> DataFrame:
+        return rows.where(rc.pb_code(F.col("technical_payment_center_code")))
+
+    current = _derived(load, "transactions_current", shown(_reduced(load, "transactions_newest", newest, rc.typed_transactions)))
+    store = _merged_history(load, "transactions_history", rc.transaction_batch_history, lambda raw: shown(newest(rc.typed_transactions(raw))),
+                            current, TRANSACTION_KEY, rc.TRANSACTION_MODEL)
     if env == "prod":
         store.publish_view("TRANSACTIONS_HISTORY")
-        wh.publish_view("TRANSACTIONS_CURRENT", "transactions_current")
+        load.warehouse.publish_view("TRANSACTIONS_CURRENT", "transactions_current")
     return current.select(*rc.TRANSACTION_MODEL)
 
 
 def kpi_daily_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                   warehouse: Warehouse | None = None) -> DataFrame:
-    """Route and load new KPI extracts, then rebuild the pass-through KPI table (no view)."""
-    wh = _warehouse(spark, warehouse, "kpi-daily")
-    prior_raw, run = _run(spark, folder, "kpi", wh, as_of, env)
-    return _appended(wh, "kpi_staging", lambda raw: rc.stage_kpis(raw).select(*rc.KPI_MODEL), prior_raw, run)
-
-
+    """Route and load new KPI extracts, then extend the pass-through KPI table (no view)."""
+    return _appended(_load(spark, folder, "kpi", warehouse, as_of, env), "kpi_staging", lambda raw: rc.stage_kpis(raw).select(*rc.KPI_MODEL))

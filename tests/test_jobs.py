@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators import ledger as ledgers
@@ -25,6 +26,20 @@ def _folder(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+EARLY = "2024-06-26 12:00:00"
+
+
+@pytest.fixture(scope="module")
+def early_folder(spark, data_root):
+    """The tables as they stood at ``EARLY``: later files are not delivered yet."""
+    folder = tempfile.mkdtemp(prefix="early-", dir=shared_dir(spark))
+    for name in os.listdir(_folder(data_root)):
+        if name != "feed_files.parquet":
+            os.symlink(os.path.join(_folder(data_root), name), os.path.join(folder, name))
+    table(spark, _folder(data_root), "feed_files").where(F.col("modified_at") <= F.lit(EARLY).cast("timestamp")).write.parquet(f"{folder}/feed_files.parquet")
+    return folder
+
+
 def test_readership_job_rerun_loads_nothing(spark, data_root):
     folder, wh = _folder(data_root), _wh(spark)
     first = jobs.readership_csv_job(spark, folder, warehouse=wh)
@@ -83,7 +98,7 @@ def test_actions_job_history_and_prod_views(spark, data_root):
     assert current.exceptAll(receivables.current_actions(raw).select(*receivables.ACTION_MODEL)).count() == 0
     assert spark.table("ACTIONS_HISTORY").where("valid_to IS NULL").groupBy("unique_action_code").count().where("count > 1").count() == 0
     dev = _wh(spark)
-    spark.catalog.dropTempView("ACTIONS_CURRENT")
+    spark.sql("DROP VIEW ACTIONS_CURRENT")
     jobs.actions_daily_job(spark, folder, env="dev", warehouse=dev)
     assert not spark.catalog.tableExists("ACTIONS_CURRENT")
 
@@ -102,6 +117,63 @@ def test_ad_spend_backfill_and_daily_runs_once(spark, data_root):
     assert ads.ad_spend_daily_job(spark, folder, warehouse=daily).count() == 0
 
 
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("job, feed, full, view, replay", [
+    (jobs.actions_daily_job, "actions", lambda raw: receivables.current_actions(raw).select(*receivables.ACTION_MODEL),
+     "ACTIONS_HISTORY", receivables.action_batch_history),
+    (jobs.readership_csv_job, "readership_csv", readership.dedup_readership_csv, None, None),
+])
+def test_a_job_stopped_before_any_write_is_made_up_for(spark, data_root, early_folder, monkeypatch, job, feed, full, view, replay):
+    """The job is stopped before its first table write, then before its second, and so on. The
+    run after each stop must give what a rebuild over all logged rows gives."""
+    folder, write = _folder(data_root), Warehouse._write
+    for stop_at in range(1, 9):
+        wh, calls = _wh(spark), []
+
+        def failing(self, name, *args):
+            calls.append(name)
+            if len(calls) == stop_at:
+                raise _Stopped(name)
+            return write(self, name, *args)
+
+        monkeypatch.setattr(Warehouse, "_write", failing)
+        try:
+            job(spark, early_folder, as_of=EARLY, warehouse=wh)
+        except _Stopped:
+            pass
+        else:
+            assert stop_at > 2
+            break
+        finally:
+            monkeypatch.setattr(Warehouse, "_write", write)
+        out = job(spark, folder, warehouse=wh)
+        raw = raw_table(spark, folder, FEEDS[feed], wh)
+        assert wh.landed(FEEDS[feed].raw_table).select("batch_id").distinct().count() == 2
+        same(out, full(raw))
+        if view:
+            kept = spark.table(view)
+            same(kept, replay(raw).select(*kept.columns))
+
+
+def same(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ad_spend_table_grows_by_new_days_only(spark, data_root):
+    folder, wh = _folder(data_root), _wh(spark)
+    ads.ad_spend_backfill(spark, folder, warehouse=wh)
+    before = {r["path"] for r in wh._written("ad_spend")}
+    day = ads.ad_spend_daily_job(spark, folder, warehouse=wh)
+    after = {r["path"] for r in wh._written("ad_spend")}
+    assert before < after and len(after) == 2
+    same(spark.table("AD_SPEND"), wh.landed("ad_spend_raw", day))
+    ads.ad_spend_daily_job(spark, folder, warehouse=wh)
+    assert {r["path"] for r in wh._written("ad_spend")} == after
+
+
 def test_incremental_ingest_selects_nothing_after_the_run_is_logged(spark, data_root):
     folder, wh = _folder(data_root), _wh(spark)
     runs = ingest.daily_run(spark, folder, warehouse=wh)
@@ -122,9 +194,9 @@ def test_raw_rows_are_text_exactly_as_parsed(spark, data_root):
     assert all(t == "string" for c, t in appended.dtypes if c != "source_line")
 
 
-def test_two_incremental_runs_equal_a_full_rebuild(spark, data_root):
+def test_two_incremental_runs_equal_a_full_rebuild(spark, data_root, early_folder):
     folder, wh = _folder(data_root), _wh(spark)
-    jobs.actions_daily_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    jobs.actions_daily_job(spark, early_folder, as_of=EARLY, warehouse=wh)
     current = jobs.actions_daily_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
     raw = raw_table(spark, folder, FEEDS["actions"], wh)
     assert wh.landed("action_extract_raw").select("batch_id").distinct().count() == 2
@@ -135,9 +207,9 @@ def test_two_incremental_runs_equal_a_full_rebuild(spark, data_root):
     assert kept.exceptAll(full).count() == 0 and full.exceptAll(kept).count() == 0
 
 
-def test_two_incremental_transaction_runs_equal_a_full_rebuild(spark, data_root):
+def test_two_incremental_transaction_runs_equal_a_full_rebuild(spark, data_root, early_folder):
     folder, wh = _folder(data_root), _wh(spark)
-    jobs.transactions_daily_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    jobs.transactions_daily_job(spark, early_folder, as_of=EARLY, warehouse=wh)
     current = jobs.transactions_daily_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
     raw = raw_table(spark, folder, FEEDS["transaction"], wh)
     full_current = receivables.current_transactions(raw).select(*receivables.TRANSACTION_MODEL)
@@ -180,14 +252,14 @@ def selection_list(spark, root):
     return listed.withColumn("path", F.regexp_replace("path", "^" + prefix.replace(".", "\\\\."), ""))
 
 
-def test_two_incremental_readership_runs_equal_a_full_rebuild(spark, data_root):
+def test_two_incremental_readership_runs_equal_a_full_rebuild(spark, data_root, early_folder):
     folder, wh = _folder(data_root), _wh(spark)
-    jobs.readership_csv_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    jobs.readership_csv_job(spark, early_folder, as_of=EARLY, warehouse=wh)
     out = jobs.readership_csv_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
     assert wh.landed("read_events_raw").select("batch_id").distinct().count() == 2
     full = readership.dedup_readership_csv(raw_table(spark, folder, FEEDS["readership_csv"], wh))
     assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
-    views = jobs.readership_zip_job(spark, folder, as_of="2024-06-26 12:00:00", warehouse=wh)
+    views = jobs.readership_zip_job(spark, early_folder, as_of=EARLY, warehouse=wh)
     views = jobs.readership_zip_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
     full_views = readership.views_model(raw_table(spark, folder, FEEDS["readership_zip"], wh))
     assert views.exceptAll(full_views).count() == 0 and full_views.exceptAll(views).count() == 0
