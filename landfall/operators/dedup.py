@@ -76,14 +76,16 @@ def current_order(extraction: str = "extraction_date", nulls_first: bool = True)
     return [ext, *latest_load_order()]
 
 
-def current_state(rows: DataFrame, key: str, extraction: str = "extraction_date", nulls_first: bool = True) -> DataFrame:
-    """Newest row per business key over all loads; NULL keys form one group.
+def current_state(rows: DataFrame, key: str, extraction: str = "extraction_date", nulls_first: bool = True,
+                  within: Sequence[str] = ()) -> DataFrame:
+    """Newest row per business key over all loads; NULL keys form one group. With ``within``
+    there is one for each value of those columns, such as a day.
 
     Keeping the first copy per file load first would not change the winner: copies of a
     key within one load share extraction time, stamp and file, and the ranking already
     prefers the smallest line. So this runs straight on landed rows.
     """
-    return _top1(rows, [key], current_order(extraction, nulls_first))
+    return _top1(rows, [key, *within], current_order(extraction, nulls_first))
 
 
 def rank_struct(extraction: str = "extraction_date") -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from landfall.functions.text import null_if_token, split_doc_id
 from landfall.functions.timestamps import parse_ts_auto, parse_ts_format
 from landfall.operators import dedup, headers
-from landfall.operators.selection import month_or_excluded_name
 from landfall.schemas import (
     BANNER_COLUMNS,
     BANNER_POSITION_NAMES,
@@ -81,6 +80,15 @@ def readership_csv_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_readership_csv(table(spark, folder, "read_events_raw"))
 
 
+def readership_events_by_firm(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads per customer firm, report and day: how often each firm reads which research. An
+    event counts once however often it was delivered; reads without a valid time have no day."""
+    events = readership_csv_dedup(spark, folder)
+    return events.groupBy("customer_number", "contributor_provided_id", F.to_date("transaction_date").alias("read_date")).agg(
+        F.count(F.lit(1)).alias("reads")
+    )
+
+
 def parse_ts_auto_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct landed transaction-date text with its parsed timestamp."""
     raw = table(spark, folder, "read_events_raw").select(F.col("transaction_date").alias("raw")).distinct()
@@ -123,10 +131,6 @@ def segment_model(landed: DataFrame) -> DataFrame:
     return kept.select(*cols, "last_updated_datetime")
 
 
-def accepted_segment_files(files: DataFrame) -> DataFrame:
-    return files.where(~month_or_excluded_name(F.col("file_name")))
-
-
 # Zipped views -------------------------------------------------------------------------------
 
 
@@ -250,11 +254,6 @@ def split_doc_id_report(spark: SparkSession, folder: str) -> DataFrame:
     return ids(spacer, 2, 4).unionByName(ids(banner, 0, -2))
 
 
-def banner_model(landed: DataFrame) -> DataFrame:
-    """Latest-loaded copy of each banner event, renamed and with read times parsed."""
-    return banner_select(dedup.latest_load(landed, BANNER_EVENT_KEY))
-
-
 def banner_select(latest: DataFrame) -> DataFrame:
     """The workbook readership table from already deduplicated banner rows."""
     c = F.col
@@ -284,11 +283,6 @@ def banner_select(latest: DataFrame) -> DataFrame:
     )
 
 
-def spacer_model(landed: DataFrame) -> DataFrame:
-    """Latest-loaded copy of each spacer event without ``RT`` documents, dates parsed."""
-    return spacer_select(dedup.latest_load(landed.where(~F.col("local_doc_id").startswith("RT")), SPACER_EVENT_KEY))
-
-
 def spacer_select(latest: DataFrame) -> DataFrame:
     """The document-view table from already deduplicated spacer rows. ``RT`` documents are
     dropped here too; the document id is part of the event key, so dropping them before

@@ -251,6 +251,42 @@ def transactions_pb_exits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def item_status_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each open item stayed in each collection status. Neighbouring versions of the
+    item's history with one status form a period; the last one has no end."""
+    hist = transaction_backfill_history(table(spark, folder, "transaction_extract_raw"))
+    status = F.get("fields", F.lit(TRANSACTION_COLUMNS.index("status_code"))).alias("status_code")
+    versions = hist.select(TRANSACTION_KEY, "valid_from", "valid_to", status)
+    in_order = Window.partitionBy(TRANSACTION_KEY).orderBy("valid_from")
+    turned = ~F.col("status_code").eqNullSafe(F.lag("status_code").over(in_order))
+    numbered = versions.withColumn("_turned", turned.cast("int")).withColumn("_period", F.sum("_turned").over(in_order))
+    periods = numbered.groupBy(TRANSACTION_KEY, "_period").agg(
+        F.min("valid_from").alias("started_at"),
+        F.max_by("valid_to", "valid_from").alias("ended_at"),
+        F.first("status_code").alias("status_code"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    return periods.drop("_period").withColumn("days", F.timestamp_diff("DAY", F.col("started_at"), F.col("ended_at")))
+
+
+def open_item_aging_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Open items and the amount still due per extract day, buyer and lateness bucket, in the
+    ``-PB`` payment centres. The newest row of an item on a day counts, so extracts that were sent
+    again add nothing. A text that is no number adds no amount, but its item counts."""
+    raw = table(spark, folder, "transaction_extract_raw")
+    due = F.col("remaining_amount_in_accounting_currency_")
+    amount = F.when(due.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), due.try_cast("decimal(38,6)"))
+    items = raw.select(
+        TRANSACTION_KEY, parse_ts_strict(F.col("extraction_date")).alias("extraction_date"), "technical_payment_center_code",
+        "technical_buyer_code", "items_late_delays", amount.alias("amount"), *LANDING_COLUMNS,
+    ).where(F.col(TRANSACTION_KEY).isNotNull() & F.col("extraction_date").isNotNull())
+    newest = dedup.current_state(items.withColumn("extract_day", F.to_date("extraction_date")), TRANSACTION_KEY, within=["extract_day"])
+    return newest.where(pb_code(F.col("technical_payment_center_code"))).groupBy("extract_day", "technical_buyer_code", "items_late_delays").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,6)").alias("amount_due"),
+    )
+
+
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """First row in file order per extraction date and item, within each open-item file load."""
     raw = table(spark, folder, "transaction_extract_raw")
@@ -283,6 +319,12 @@ def kpi_staging(spark: SparkSession, folder: str) -> DataFrame:
     return stage_kpis(table(spark, folder, "kpi_extract_raw")).select(*KPI_MODEL)
 
 
+def kpi_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest KPI row of every company over all extracts, values as delivered."""
+    rows = table(spark, folder, "kpi_extract_raw").withColumn("_extracted", parse_ts_strict(F.col("extraction_date")))
+    return dedup.current_state(rows, KPI_KEY, extraction="_extracted").select(*KPI_MODEL)
+
+
 # Extract parsing reports ------------------------------------------------------------------
 
 

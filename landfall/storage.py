@@ -47,11 +47,6 @@ class Warehouse:
         """Append landed rows (with a ``batch_id`` column) as new batch partitions."""
         rows.write.mode("append").partitionBy("batch_id").parquet(self.raw_path(name))
 
-    def replace_raw_batch(self, name: str, batch_id: str, rows: DataFrame) -> None:
-        """Write the rows of one batch as its partition, replacing any earlier attempt, so a
-        replayed micro-batch lands its rows once."""
-        rows.drop("batch_id").write.mode("overwrite").parquet(f"{self.raw_path(name)}/batch_id={batch_id}")
-
     def landed(self, name: str, like: DataFrame | None = None) -> DataFrame | None:
         """Rows appended to raw table ``name`` by this warehouse, columns ordered as ``like``."""
         df = self._read(self.raw_path(name))

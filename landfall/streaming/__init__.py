@@ -1,39 +1,26 @@
 """Structured Streaming forms of the loaders.
 
-Each stream reads a folder as files arrive, with a checkpoint, and applies every
-micro-batch in ``foreachBatch``. Batch writes are keyed by the micro-batch id, so a
-batch replayed after a failure rewrites the same version instead of adding a second
-copy, and a query restarted from its checkpoint neither repeats nor skips a batch.
+Every stream hands its micro-batches to a function that lands their rows under a new batch
+id and then logs what it landed; readers use logged rows only. So a micro-batch that is replayed
+after a failure, a second stream and a stream with a new checkpoint all add to the same tables
+without losing or doubling anything.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_with_restart(start, stop_after_batches: int = 1) -> None:
-    """Run a stream, stop it after ``stop_after_batches`` micro-batches, restart it from the
-    same checkpoint and let it drain everything available.
+def start_stream(rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, output_mode: str = "append",
+                 every: str | None = "10 seconds") -> StreamingQuery:
+    """Start a query that calls ``apply`` with each micro-batch of ``rows``, and return it.
 
-    ``start(available_now)`` must start the query: with ``available_now`` False it runs
-    continuously (so it can be stopped mid-way), with True it stops once caught up.
+    It looks for new input after every interval ``every`` and runs until it is stopped. With
+    ``every`` None it ends by itself once it has taken in all that has arrived. Started again with
+    the same ``checkpoint`` it goes on where it was.
     """
-    first: StreamingQuery = start(False)
-    try:
-        while True:
-            progress = first.lastProgress
-            if first.exception() is not None:
-                raise first.exception()
-            if progress is not None and progress.get("batchId", -1) + 1 >= stop_after_batches:
-                break
-            if not first.isActive:
-                break
-            time.sleep(0.2)
-    finally:
-        first.stop()
-    second: StreamingQuery = start(True)
-    second.awaitTermination()
-    if second.exception() is not None:
-        raise second.exception()
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: apply(batch))
+    return (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()

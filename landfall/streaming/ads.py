@@ -1,77 +1,43 @@
-"""The flat ad-spend table maintained from a stream of fetched reports.
+"""The flat ad-spend table, kept up to date from a stream of fetched reports.
 
-Reports arrive in fetch order. Per micro-batch the newest successful fetch of each
-``(advertisable_eid, snapshot_date)`` is compared with the day's current report; where
-it is newer it replaces that day's flat rows. State is the table of chosen reports and
-the flat table, both written as versions keyed by the micro-batch id.
+Each micro-batch lands the flat rows of its newest successful report per advertisable and day,
+then logs these reports. Of all logged reports of a day the newest one counts, so a later
+fetch replaces the day's rows without rewriting any file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.plans.ads import chosen_reports, spend_rows, stamp_text
 from landfall.schemas import AD_SPEND_COLUMNS
 from landfall.storage import Warehouse
-from landfall.streaming import run_with_restart
-
-DAY = ("advertisable_eid", "snapshot_date")
+from landfall.streaming import start_stream
 
+SPEND, REPORTS = "ad_spend_stream", "ad_report_ledger"
 
-def _latest(warehouse: Warehouse, name: str, epoch: int) -> DataFrame | None:
-    versions = warehouse._read(f"{warehouse.root}/_stream_versions")
-    if versions is None:
-        return None
-    row = versions.where((F.col("table") == name) & (F.col("epoch") < epoch)).orderBy(F.col("epoch").desc()).select("path").first()
-    return None if row is None else warehouse.spark.read.parquet(row[0])
 
+def land_reports(batch: DataFrame, warehouse: Warehouse) -> None:
+    """Land the flat rows of one micro-batch, then log its reports."""
+    batch_id = F.lit(str(uuid.uuid4())).alias("batch_id")
+    reports = chosen_reports(batch)
+    warehouse.append_raw(SPEND, spend_rows(reports, stamp_text(F.col("fetched_at")), carry=["advertisable_eid"]).select("*", batch_id))
+    day = F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_date")
+    warehouse.append_ledger(REPORTS, reports.select("advertisable_eid", day, "fetched_at", "report_id", batch_id), writer="ad_spend-stream")
 
-def _write(warehouse: Warehouse, name: str, epoch: int, df: DataFrame) -> None:
-    path = f"{warehouse.root}/tables/{name}/epoch={epoch:08d}"
-    df.write.mode("overwrite").parquet(path)
-    warehouse.spark.createDataFrame([(name, epoch, path)], "table string, epoch long, path string").write.mode("append").parquet(
-        f"{warehouse.root}/_stream_versions"
-    )
 
-
-def apply_reports(batch: DataFrame, epoch: int, warehouse: Warehouse) -> None:
-    """Replace the days whose newest successful fetch arrived in this micro-batch."""
-    incoming = chosen_reports(batch).select("report_id", *DAY, "fetched_at", "payload")
-    chosen = _latest(warehouse, "ad_reports_chosen", epoch)
-    flat = _latest(warehouse, "ad_spend_stream", epoch)
-    merged = incoming
-    if chosen is not None:
-        w = Window.partitionBy(*DAY).orderBy(F.col("fetched_at").desc(), F.col("report_id").desc())
-        both = chosen.unionByName(incoming)
-        merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    _write(warehouse, "ad_reports_chosen", epoch, merged)
-    merged = _latest(warehouse, "ad_reports_chosen", epoch + 1)
-    winners = merged if chosen is None else merged.join(chosen.select("report_id"), "report_id", "left_anti")
-    new_rows = spend_rows(winners, stamp_text(F.col("fetched_at")), carry=["advertisable_eid"])
-    if flat is not None:
-        days = winners.select("advertisable_eid", F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_date"))
-        new_rows = flat.join(days, ["advertisable_eid", "snapshot_date"], "left_anti").unionByName(new_rows)
-    _write(warehouse, "ad_spend_stream", epoch, new_rows)
+def stream_ad_reports(reports: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = "10 seconds") -> StreamingQuery:
+    """Start landing the stream ``reports`` of fetched ad reports."""
+    return start_stream(reports, lambda batch: land_reports(batch, warehouse), checkpoint, every=every)
 
 
 def spend_after_stream(warehouse: Warehouse) -> DataFrame:
-    """The newest version of the stream-maintained ad-spend table."""
-    return _latest(warehouse, "ad_spend_stream", 1 << 62).select(*AD_SPEND_COLUMNS)
-
-
-def stream_ad_reports(spark: SparkSession, source: str, schema: T.StructType, warehouse: Warehouse, checkpoint: str,
-                      files_per_batch: int = 4) -> None:
-    """Consume fetched reports under ``source`` (parquet, arriving in fetch order): stop
-    after the first micro-batch, restart from ``checkpoint`` and drain the rest."""
-
-    def start(available_now: bool):
-        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-            lambda df, epoch: apply_reports(df, epoch, warehouse)
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-        return writer.start()
-
-    run_with_restart(start)
+    """Flat ad-spend rows of the newest report of each advertisable and day."""
+    day = ["advertisable_eid", "snapshot_date"]
+    newest = Window.partitionBy(*day).orderBy(F.col("fetched_at").desc(), F.col("report_id").desc(), "batch_id")
+    reports = warehouse.ledger(REPORTS).withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
+    return warehouse.landed(SPEND).join(reports.select(*day, "batch_id"), [*day, "batch_id"], "left_semi").select(*AD_SPEND_COLUMNS)

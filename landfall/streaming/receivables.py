@@ -1,80 +1,41 @@
-"""Collection-action current state maintained from a stream of landed extract rows.
+"""Current state of collection actions, kept up to date from a stream of landed extract rows.
 
-The stream is a keyed streaming aggregation: per ``unique_action_code`` the state store
-keeps the maximum of the current-state ranking over every row seen so far. Keeping the
-first copy per file load does not change that maximum (see ``dedup.current_state``), and
-the maximum does not depend on arrival order, so the result equals the batch current
-state however rows are split into micro-batches. In update mode each micro-batch emits
-only the keys whose winner changed; they replace their rows in a new version of the
-current-state table, written under the micro-batch id so a replay rewrites the same
-version.
+The stream is a keyed aggregation: for each ``unique_action_code`` the state store keeps the
+maximum of the current-state ranking over every row seen so far. Keeping the first copy per
+file load does not change that maximum (see ``dedup.current_state``), and it does not depend on
+the order of arrival. Each micro-batch appends the keys whose newest row changed; a reader takes
+the highest-ranked row of each key. Nothing written earlier is rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.dedup import rank_struct
 from landfall.plans.receivables import ACTION_MODEL, typed_actions
 from landfall.schemas import ACTION_KEY
 from landfall.storage import Warehouse
-from landfall.streaming import run_with_restart
+from landfall.streaming import start_stream
 
 STATE_TABLE = "actions_current_stream"
 
 
 def best_rows(rows: DataFrame) -> DataFrame:
-    """Running current-state winner per key: ``(key, best)`` with the model row in ``best``."""
-    typed = typed_actions(rows)
-    best = F.struct(rank_struct().alias("_rank"), F.struct(*[F.col(c) for c in ACTION_MODEL]).alias("row"))
-    return typed.groupBy(ACTION_KEY).agg(F.max(best).alias("best"))
+    """Newest row of each action so far: its ranking and the model columns."""
+    best = F.struct(rank_struct().alias("ranking"), F.struct(*ACTION_MODEL).alias("row"))
+    return typed_actions(rows).groupBy(ACTION_KEY).agg(F.max(best).alias("best")).select("best.ranking", "best.row.*")
 
 
-def apply_updates(updates: DataFrame, epoch: int, warehouse: Warehouse) -> None:
-    """Replace the changed keys' rows in a new version of the current-state table."""
-    spark = updates.sparkSession
-    changed = updates.select(F.col("best.row.*"))
-    path = f"{warehouse.root}/tables/{STATE_TABLE}/epoch={epoch:08d}"
-    previous = _previous(warehouse, epoch)
-    if previous is not None:
-        keys = changed.select(F.col(ACTION_KEY).alias("_k"))
-        kept = previous.join(keys, previous[ACTION_KEY].eqNullSafe(keys["_k"]), "left_anti")
-        changed = kept.unionByName(changed)
-    changed.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(epoch, path)], "epoch long, path string").write.mode("append").parquet(f"{warehouse.root}/_stream_versions")
-
-
-def _previous(warehouse: Warehouse, epoch: int) -> DataFrame | None:
-    versions = warehouse._read(f"{warehouse.root}/_stream_versions")
-    if versions is None:
-        return None
-    row = versions.where(F.col("epoch") < epoch).orderBy(F.col("epoch").desc()).select("path").first()
-    return None if row is None else warehouse.spark.read.parquet(row[0])
+def stream_current_actions(rows: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = "10 seconds") -> StreamingQuery:
+    """Start keeping the current state over the stream ``rows`` of landed action rows."""
+    path = warehouse.table_path(STATE_TABLE)
+    return start_stream(best_rows(rows), lambda changed: changed.write.mode("append").parquet(path), checkpoint, "update", every)
 
 
 def current_after_stream(warehouse: Warehouse) -> DataFrame:
-    """The newest version of the stream-maintained current state."""
-    versions = warehouse.spark.read.parquet(f"{warehouse.root}/_stream_versions")
-    path = versions.orderBy(F.col("epoch").desc()).select("path").first()[0]
-    return warehouse.spark.read.parquet(path).select(*ACTION_MODEL)
-
-
-def stream_current_actions(spark: SparkSession, source: str, schema: T.StructType, warehouse: Warehouse,
-                           checkpoint: str, files_per_batch: int = 8) -> None:
-    """Consume landed action rows under ``source`` (parquet, arriving in load order): stop
-    after the first micro-batch, restart from ``checkpoint`` and drain the rest."""
-
-    def start(available_now: bool):
-        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        writer = (
-            best_rows(rows)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch: apply_updates(df, epoch, warehouse))
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-        return writer.start()
-
-    run_with_restart(start)
+    """Current state of every action that a stream has seen."""
+    newest = Window.partitionBy(ACTION_KEY).orderBy(F.col("ranking").desc())
+    rows = warehouse.spark.read.parquet(warehouse.table_path(STATE_TABLE))
+    return rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*ACTION_MODEL)

@@ -23,7 +23,10 @@ def duck_query(sql: str, folder: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    result = con.execute(sql)
+    # Only Arrow keeps decimals exact.
+    exact = any(str(column[1]).startswith("DECIMAL") for column in result.description)
+    return result.to_arrow_table().to_pandas() if exact else result.df()
 
 
 def _norm(v):

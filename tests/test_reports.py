@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import collections
 import decimal
+import itertools
 import json
 import os
 
@@ -13,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import SCALES
-from landfall.plans import ads, receivables
+from landfall.plans import ads, readership, receivables
+from landfall.schemas import TRANSACTION_COLUMNS
 from landfall.tables import table
 
 CAMPAIGN = ("eid", "name", "createdDate", "startDate", "endDate", "status", "updatedDate", "channel", "currency")
@@ -93,3 +95,28 @@ def test_history_daily_changes_equal_brute_force(spark, data_root, scale):
     got = [tuple(r) for r in receivables.history_daily_changes(spark, folder).orderBy("change_date").collect()]
     assert got == want
     assert receivables.history_daily_changes(spark, folder).where(F.col("open_versions") < 0).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_item_status_periods_join_neighbouring_versions(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    status = TRANSACTION_COLUMNS.index("status_code")
+    versions = sorted(
+        (r["item_technical_number"], r["valid_from"], r["valid_to"], r["fields"][status])
+        for r in receivables.transactions_history_backfill(spark, folder).select("item_technical_number", "valid_from", "valid_to", "fields").collect()
+    )
+    expected = []
+    for (item, code), run in itertools.groupby(versions, key=lambda v: (v[0], v[3])):
+        run = list(run)
+        start, end = run[0][1], run[-1][2]
+        expected.append((item, start, end, code, len(run), None if end is None else (end - start).days))
+    assert expected
+    assert sorted(map(tuple, receivables.item_status_periods(spark, folder).collect()), key=lambda r: r[:2]) == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reads_by_firm_count_every_deduplicated_event(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    events = readership.readership_csv_dedup(spark, folder).select("customer_number", "contributor_provided_id", "transaction_date").collect()
+    expected = collections.Counter((e[0], e[1], None if e[2] is None else e[2].date()) for e in events)
+    assert {tuple(r)[:3]: r["reads"] for r in readership.readership_events_by_firm(spark, folder).collect()} == expected
