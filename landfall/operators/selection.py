@@ -43,14 +43,15 @@ def ts(value: str) -> Column:
     return F.to_timestamp(F.lit(value))
 
 
-def file_manifest(files: DataFrame) -> DataFrame:
-    """``(path, file_name, mtime)`` of every listed file, as a load run sees the folder.
+def visible_files(files: DataFrame) -> DataFrame:
+    """Listed files without zero-byte files and hidden or marker files (names starting with
+    ``_`` or ``.``), as a directory listing for loading shows them."""
+    return files.where((F.col("size_bytes") > 0) & ~F.col("file_name").startswith("_") & ~F.col("file_name").startswith("."))
 
-    Zero-byte files and hidden or marker files (names starting with ``_`` or ``.``) are
-    left out, as a directory listing for loading does.
-    """
-    visible = (F.col("size_bytes") > 0) & ~F.col("file_name").startswith("_") & ~F.col("file_name").startswith(".")
-    return files.where(visible).select("path", "file_name", F.col("modified_at").alias("mtime"))
+
+def file_manifest(files: DataFrame) -> DataFrame:
+    """``(path, file_name, mtime)`` of every visible file, as a load run sees the folder."""
+    return visible_files(files).select("path", "file_name", F.col("modified_at").alias("mtime"))
 
 
 def list_folder(spark, root: str) -> DataFrame:

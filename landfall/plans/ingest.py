@@ -5,7 +5,7 @@ or receivables route, a reader and a raw table. One run of a feed:
 
 1. lists the folder and keeps files inside the lookback window that pass the name rule
    and have no ledger row for the environment;
-2. parses every new file once on executors and writes the parsed rows, plus one marker
+2. opens every new file once on executors and writes the parsed rows, plus one marker
    row per file that fails, to a staging table of the run;
 3. appends the rows of the files that parsed to the raw table (one load stamp per file,
    one batch id per run), then appends one ledger row per such file;
@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from landfall.operators import ledger as ledgers
 from landfall.operators.selection import (
     FEED_LOOKBACK,
-    file_manifest,
     lookback_filter,
     month_or_excluded_name,
     route_target,
     ts,
+    visible_files,
 )
 from landfall.plans import readership as rd
 from landfall.schemas import (
@@ -47,7 +47,7 @@ from landfall.schemas import (
     ZIP_VIEW_COLUMNS,
 )
 from landfall.session import run_dir
-from landfall.sources import delimited
+from landfall.sources import archives, delimited, workbooks
 from landfall.storage import Warehouse
 from landfall.tables import table
 
@@ -67,23 +67,31 @@ def _with_rejects(rows: DataFrame, rejects: DataFrame, columns) -> DataFrame:
     return data.unionByName(marks)
 
 
+def _write_once(df: DataFrame) -> DataFrame:
+    """Write what was read from the files of a run, and read it back: rows and failures are then
+    taken from it without opening a file twice."""
+    path = run_dir(df.sparkSession, "opened")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _first_per_key(rows: DataFrame, key) -> DataFrame:
     w = Window.partitionBy("file_name", *key).orderBy("source_line")
     return rows.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
 
 
 def parse_readership_csv(files: DataFrame) -> DataFrame:
-    rows, rejects = rd.read_readership_csv(files)
+    rows, rejects = rd.read_readership_csv(files, keep=_write_once)
     return _with_rejects(rows, rejects, READERSHIP_CSV_COLUMNS)
 
 
 def parse_segment_csv(files: DataFrame) -> DataFrame:
-    rows, rejects = rd.read_readership_csv(files, SEGMENT_CSV_COLUMNS)
+    rows, rejects = rd.read_readership_csv(files, SEGMENT_CSV_COLUMNS, keep=_write_once)
     return _with_rejects(rows, rejects, SEGMENT_CSV_COLUMNS)
 
 
 def parse_zip_views(files: DataFrame) -> DataFrame:
-    lines, rejects = rd.scan_zip(files)
+    lines, rejects = archives.scan_pipe_lines(files, keep=_write_once)
     empty = lines.groupBy("file_name").count().select("file_name")
     no_rows = files.select("file_name").join(empty, "file_name", "left_anti").join(rejects, "file_name", "left_anti")
     rejects = rejects.unionByName(no_rows.select("file_name", F.lit("empty").alias("reason")))
@@ -92,7 +100,7 @@ def parse_zip_views(files: DataFrame) -> DataFrame:
 
 def _workbook_parser(locate: Callable[[DataFrame], DataFrame], columns, bind: Callable[[DataFrame], DataFrame]):
     def parse(files: DataFrame) -> DataFrame:
-        grid, unreadable = rd.workbook_grid(files)
+        grid, unreadable = workbooks.scan_grid(files, keep=_write_once)
         located = locate(grid)
         found = located.where(F.col("header_row").isNotNull()).select("file_name").distinct()
         no_header = (
@@ -108,7 +116,9 @@ def _workbook_parser(locate: Callable[[DataFrame], DataFrame], columns, bind: Ca
 
 def _extract_parser(columns, key, quoted: bool):
     def parse(files: DataFrame) -> DataFrame:
-        rows, rejects = delimited.read_header_csv(files, columns, sep=";", quoted=quoted, receivables_names=True, fail_long=True)
+        rows, rejects = delimited.read_header_csv(
+            files, columns, sep=";", quoted=quoted, receivables_names=True, fail_long=True, keep=_write_once
+        )
         return _with_rejects(_first_per_key(rows.select("file_name", "source_line", *columns), key), rejects, columns)
 
     return parse
@@ -173,8 +183,7 @@ FEEDS: dict[str, Feed] = {
 
 def feed_files_in(files: DataFrame, feed: Feed) -> DataFrame:
     """Listed files of a feed's folder that pass its name rule or route."""
-    listed = file_manifest(files).select("path")
-    out = files.join(listed, "path", "left_semi").where(F.col("path").startswith(LANDING_ROOT + feed.folder))
+    out = visible_files(files).where(F.col("path").startswith(LANDING_ROOT + feed.folder))
     if feed.name_rule is not None:
         out = out.where(feed.name_rule(F.col("file_name")))
     if feed.route is not None:

@@ -43,9 +43,9 @@ def feed(files: DataFrame, name: str) -> DataFrame:
 # Readership CSV -----------------------------------------------------------------------
 
 
-def read_readership_csv(files: DataFrame, columns=READERSHIP_CSV_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def read_readership_csv(files: DataFrame, columns=READERSHIP_CSV_COLUMNS, **options) -> tuple[DataFrame, DataFrame]:
     """Comma CSV rows bound by header name; over-long records dropped, short ones padded."""
-    rows, rejects = delimited.read_header_csv(files, columns, sep=",", quoted=True)
+    rows, rejects = delimited.read_header_csv(files, columns, sep=",", quoted=True, **options)
     return rows.select("file_name", "source_line", *columns), rejects
 
 
@@ -134,13 +134,9 @@ def segment_model(landed: DataFrame) -> DataFrame:
 # Zipped views -------------------------------------------------------------------------------
 
 
-def scan_zip(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return archives.scan_pipe_lines(files)
-
-
 def zip_delimited_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the first member of every zipped view file."""
-    return scan_zip(feed(table(spark, folder, "feed_files"), "readership_zip"))[0]
+    return archives.scan_pipe_lines(feed(table(spark, folder, "feed_files"), "readership_zip"))[0]
 
 
 def repair_views(lines: DataFrame) -> DataFrame:
@@ -167,14 +163,10 @@ def views_model(landed: DataFrame) -> DataFrame:
 # Workbooks ----------------------------------------------------------------------------------
 
 
-def workbook_grid(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return workbooks.scan_grid(files)
-
-
 def xlsx_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Cell grid of the first worksheet of every readership workbook."""
     files = table(spark, folder, "feed_files").where(F.col("feed").isin("readership_xlsx_banner", "readership_xlsx_spacer"))
-    return workbook_grid(files)[0]
+    return workbooks.scan_grid(files)[0]
 
 
 def locate_banner(grid: DataFrame) -> DataFrame:
@@ -187,7 +179,7 @@ def locate_spacer(grid: DataFrame) -> DataFrame:
 
 def promote_header_row(spark: SparkSession, folder: str) -> DataFrame:
     """Header row, title column and column names of every banner workbook."""
-    grid = workbook_grid(feed(table(spark, folder, "feed_files"), "readership_xlsx_banner"))[0]
+    grid = workbooks.scan_grid(feed(table(spark, folder, "feed_files"), "readership_xlsx_banner"))[0]
     located = locate_banner(grid)
     summary = headers.header_summary(located)
     titles = located.groupBy("file_name").agg(F.first("title_column", ignorenulls=True).alias("title_column"))
@@ -204,7 +196,7 @@ def promote_header_row(spark: SparkSession, folder: str) -> DataFrame:
 
 def promote_header_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Header label, row and column names of every spacer workbook, or its rejection."""
-    grid = workbook_grid(feed(table(spark, folder, "feed_files"), "readership_xlsx_spacer"))[0]
+    grid = workbooks.scan_grid(feed(table(spark, folder, "feed_files"), "readership_xlsx_spacer"))[0]
     located = locate_spacer(grid)
     names = F.transform("header", lambda e: e["name"])
     per_file = located.groupBy("file_name").agg(
@@ -229,7 +221,7 @@ def spacer_rows(grid: DataFrame) -> DataFrame:
 
 def parse_ts_format_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct banner read-time text (column 2 below the header) with its timestamp."""
-    grid = workbook_grid(feed(table(spark, folder, "feed_files"), "readership_xlsx_banner"))[0]
+    grid = workbooks.scan_grid(feed(table(spark, folder, "feed_files"), "readership_xlsx_banner"))[0]
     rows = headers.data_rows(locate_banner(grid))
     raw = rows.select(F.get(F.col("cells"), 2).alias("raw")).distinct()
     return raw.select("raw", parse_ts_format(F.col("raw")).alias("parsed"))
@@ -238,8 +230,8 @@ def parse_ts_format_report(spark: SparkSession, folder: str) -> DataFrame:
 def split_doc_id_report(spark: SparkSession, folder: str) -> DataFrame:
     """Document ids split from the composite workbook ids below each found header."""
     files = table(spark, folder, "feed_files")
-    spacer = headers.data_rows(locate_spacer(workbook_grid(feed(files, "readership_xlsx_spacer"))[0]))
-    banner = headers.data_rows(locate_banner(workbook_grid(feed(files, "readership_xlsx_banner"))[0]))
+    spacer = headers.data_rows(locate_spacer(workbooks.scan_grid(feed(files, "readership_xlsx_spacer"))[0]))
+    banner = headers.data_rows(locate_banner(workbooks.scan_grid(feed(files, "readership_xlsx_banner"))[0]))
 
     def ids(rows: DataFrame, column: int, position: int) -> DataFrame:
         raw = F.get(F.col("cells"), column)

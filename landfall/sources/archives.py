@@ -10,7 +10,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -83,15 +83,17 @@ def decode_escaped_latin1(data: Column) -> Column:
     return F.array_join(F.transform(tokens, _decode_token), "")
 
 
-def scan_pipe_lines(files: DataFrame, max_fields: int = 11) -> tuple[DataFrame, DataFrame]:
+def scan_pipe_lines(files: DataFrame, max_fields: int = 11,
+                    keep: Callable[[DataFrame], DataFrame] = lambda members: members) -> tuple[DataFrame, DataFrame]:
     """Lines of each archive's first member, as ``(file_name, source_line, n_fields, fields)``.
 
     Lines end at LF and blank lines are skipped; fields split on every ``|``; lines with
     more than ``max_fields`` fields are dropped and ``source_line`` counts kept lines.
     Null tokens become NULL. Also returns ``(file_name, reason)`` for archives that could
-    not be read.
+    not be read. A caller that uses both can have ``keep`` write the members, so that archives
+    are opened once.
     """
-    members = first_member(files)
+    members = keep(first_member(files))
     text = decode_escaped_latin1(F.col("member"))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line != "")
     fields = F.transform(lines, lambda line: F.split(line, r"\|", -1))

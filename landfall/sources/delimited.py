@@ -7,7 +7,7 @@ fields. Nothing is sent to Python.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,6 +146,7 @@ def read_header_csv(
     quoted: bool = True,
     receivables_names: bool = False,
     fail_long: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
 ) -> tuple[DataFrame, DataFrame]:
     """Rows of delimited files with a header record, bound to ``columns`` by name.
 
@@ -155,9 +156,10 @@ def read_header_csv(
     dropped, or with ``fail_long`` make their whole file fail. Null tokens become NULL.
 
     Returns ``(rows, rejects)``: rows ``(file_name, source_line, *columns)`` of the files
-    that parse, and ``(file_name, reason)`` for those that fail.
+    that parse, and ``(file_name, reason)`` for those that fail. Both come from one parsed
+    table; a caller that uses both can have ``keep`` write it, so that files are parsed once.
     """
-    parsed = parse_delimited(files, sep, quoted, receivables_names)
+    parsed = keep(parse_delimited(files, sep, quoted, receivables_names))
     rejects = _rejects(parsed, fail_long)
     good = parsed.where(~F.col("collision") & F.col("raw_header").isNotNull())
     if fail_long:

@@ -12,7 +12,7 @@ import sys
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -124,14 +124,16 @@ def _grids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"file_name": names, "row_number": numbers, "cells": cells, "error": errors})
 
 
-def scan_grid(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_grid(files: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda grid: grid) -> tuple[DataFrame, DataFrame]:
     """``(file_name, row_number, cells)`` for every non-empty row of each first worksheet.
 
     ``cells`` is indexed by zero-based column up to the row's last non-empty cell, with
     NULL for absent or empty cells; string cells give their text and numeric cells their
     stored value text. Also returns ``(file_name, reason)`` for unreadable workbooks.
+    A caller that uses the result more than once can have ``keep`` write the cells, so that
+    workbooks are opened once.
     """
-    grid = files.select("file_name", "content").mapInPandas(_grids, GRID_SCHEMA)
+    grid = keep(files.select("file_name", "content").mapInPandas(_grids, GRID_SCHEMA))
     rows = grid.where("error IS NULL").drop("error")
     rejects = grid.where("error IS NOT NULL").select("file_name", grid["error"].alias("reason"))
     return rows, rejects
