@@ -22,8 +22,10 @@ from landfall.llm.licenses import words_of
 
 
 def fit_domains(rows: list[np.ndarray], domains: np.ndarray, n_domains: int, steps: int = 200, rate: float = 2.0, penalty: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (features x domains) and biases of a softmax classifier."""
-    weights, bias = Descent(np.zeros((SIZE, n_domains)), rate), Descent(np.zeros(n_domains), 0.1)
+    """Weights (features x domains) and biases of a softmax classifier. A domain without
+    examples gets bias minus infinity and so posterior 0, unless no domain has any."""
+    seen = np.bincount(domains, minlength=n_domains) > 0
+    weights, bias = Descent(np.zeros((SIZE, n_domains)), rate), Descent(np.where(seen | ~seen.any(), 0.0, -np.inf), 0.1)
     if not len(domains):
         return weights.value, bias.value
     x, truth = Sparse(rows), np.eye(n_domains)[domains]
@@ -67,50 +69,75 @@ def rate_of(posterior: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(history, F.lit(1.0), lambda rate, step: F.greatest(rate - move(step), F.lit(0.0)))
 
 
-def fit_rates(mixed: DataFrame, targets: list[float], tolerance: float = 0.002, most_steps: int = 40) -> list[list[float]]:
+def reachable_targets(have: list[float], weights: list[float], scarce: int, most_repeats: float) -> list[float | None]:
+    """Tokens wanted of each domain so that domain ``scarce`` is used once, or None for a domain
+    whose expected tokens ``have`` would have to be repeated more than ``most_repeats`` times.
+
+    Where ``scarce`` itself has no tokens, the domain with the largest weight that has some
+    takes its place. The domains with a target keep their proportions, so they share out what
+    the others were to give."""
+    if not have[scarce]:
+        scarce = max(range(len(have)), key=lambda k: (have[k] > 0 and weights[k], have[k]))
+    if not have[scarce] or not weights[scarce]:
+        return [None] * len(have)
+    wanted = [have[scarce] * w / weights[scarce] for w in weights]
+    return [w if w <= h * most_repeats else None for h, w in zip(have, wanted, strict=True)]
+
+
+def fit_rates(mixed: DataFrame, targets: list[float | None], tolerance: float = 0.002, most_steps: int = 40) -> list[list[float]]:
     """Steps after which the expected tokens of every domain meet ``targets``, to within
-    ``tolerance`` of their sum, or come as near as ``most_steps`` allow.
+    ``tolerance`` of their sum, or the steps that came nearest among the first ``most_steps``.
+    Domains with target None do not move any rate.
 
     The least-squares error is weighted by the inverse of the domains' overlap (tokens times
     the products of posteriors). With that weight a gradient step of length 1 is safe, and it
     meets the targets at once unless it would make rates negative."""
-    domains = range(len(targets))
+    domains = [k for k, target in enumerate(targets) if target is not None]
+    wanted = np.array([targets[k] for k in domains])
     tokens, posterior = F.col("mix.n_tokens"), F.col("mix.posterior")
+    if not domains:
+        return []
 
     def sums(*values: Column) -> np.ndarray:
         return np.array([x or 0.0 for x in mixed.agg(*[F.sum(tokens * v) for v in values]).first()])
 
-    def totals(steps: list[list[float]]) -> np.ndarray:
-        return sums(*[posterior[k] * rate_of(posterior, steps) for k in domains])
+    def gap_after(steps: list[list[float]]) -> np.ndarray:
+        return sums(*[posterior[k] * rate_of(posterior, steps) for k in domains]) - wanted
 
-    weight = np.linalg.pinv(sums(*[posterior[k] * posterior[j] for k in domains for j in domains]).reshape(len(targets), -1))
+    weight = np.linalg.pinv(sums(*[posterior[k] * posterior[j] for k in domains for j in domains]).reshape(len(domains), -1))
     steps: list[list[float]] = []
-    gap = totals(steps) - targets
-    while len(steps) < most_steps and np.abs(gap).max() > tolerance * sum(targets):
-        steps.append((weight @ gap).tolist())
-        gap = totals(steps) - targets
-    return steps
+    gap = gap_after(steps)
+    nearest, n_nearest = np.abs(gap).max(), 0
+    while len(steps) < most_steps and nearest > tolerance * wanted.sum():
+        step = np.zeros(len(targets))
+        step[domains] = weight @ gap
+        steps.append(step.tolist())
+        gap = gap_after(steps)
+        if np.abs(gap).max() < nearest:
+            nearest, n_nearest = np.abs(gap).max(), len(steps)
+    return steps[:n_nearest]
 
 
 def mixture(
-    docs: DataFrame, labels: DataFrame, weights: dict[str, float], scarce: str | None = None, snap: float = 0.25, sample_rows: int = 10_000
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float], scarce: str | None = None, snap: float = 0.25, sample_rows: int = 10_000,
+    most_repeats: float = 4.0,
 ) -> DataFrame:
     """Rates for every row of ``docs``: its columns but ``text``, and ``n_tokens``,
     ``posterior`` (in the order of ``weights``), ``rate`` and ``copies``.
 
     ``weights`` gives each domain its share of the mixture's tokens. The mixture is as large as
     the tokens of domain ``scarce`` (the first one by default) allow without repeating them.
+    A domain with too few tokens to meet its share by ``most_repeats`` uses of each has no
+    target: its documents enter once and the other domains share out its part.
     ``copies`` rounds the rate up or down by a hash of the row's id, so that its mean is the rate;
     a rate within ``snap`` of a whole number is rounded to it, which spares plain documents
     the draw. Texts without words have no tokens and take the rate of their posterior. A
     table without tokens keeps rate 1.
     """
     names = tuple(weights)
-    total_weight = sum(weights.values())
     mixed = store(domain_posteriors(docs, labels, names, sample_rows), "posteriors")
-    have = mixed.agg(F.sum(F.col("mix.n_tokens") * F.col("mix.posterior")[names.index(scarce or names[0])])).first()[0] or 0.0
-    size = have / (weights[scarce or names[0]] / total_weight)
-    steps = fit_rates(mixed, [size * w / total_weight for w in weights.values()]) if have else []
+    have = [x or 0.0 for x in mixed.agg(*[F.sum(F.col("mix.n_tokens") * F.col("mix.posterior")[k]) for k in range(len(names))]).first()]
+    steps = fit_rates(mixed, reachable_targets(have, list(weights.values()), names.index(scarce or names[0]), most_repeats))
     whole = F.round("rate")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
     return (

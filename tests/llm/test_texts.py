@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
-from landfall.llm import decontamination, jaccard_join, licenses, revisits, rules, shards, token_store, url_lists
+from landfall.llm import decontamination, jaccard_join, licenses, mixing, revisits, rules, shards, token_store, url_lists
 
 DOCS = "doc_id long, text string, lang string, shard string"
 
@@ -115,3 +115,27 @@ def test_dated_list_and_revisits(spark):
     crawl = spark.createDataFrame(rows, "capture_id long, url string, fetched_at string, status int, headers map<string,string>").selectExpr("capture_id", "url", "cast(fetched_at as timestamp) fetched_at", "status", "headers")
     found = {r.capture_id: (r.response_id, r.outcome, r.headers) for r in revisits.resolve_revisits(crawl).collect()}
     assert found == {2: (1, "resolved", {"etag": "W/x", "age": "2"}), 3: (1, "validator_mismatch", None), 4: (None, "no_response", None)}
+
+
+def _domain_docs(spark, sizes):
+    """Made-up documents of some domains, each with words of its own, and labels for a half of them."""
+    rng = random.Random(3)
+    names = [name for name, n in sizes.items() for _ in range(n)]
+    docs = _docs(spark, [" ".join(rng.choice([name, "the"]) + str(rng.randrange(30)) for _ in range(60)) for name in names])
+    return docs, spark.createDataFrame([(i, name) for i, name in enumerate(names) if i % 2], "doc_id long, domain string"), names
+
+
+@pytest.mark.parametrize("empty", ["poor", "toxic", "clean"])
+def test_mixture_without_documents_of_a_domain(spark, empty):
+    sizes = {"clean": 600, "poor": 80, "toxic": 80} | {empty: 0}
+    docs, labels, names = _domain_docs(spark, sizes)
+    rows = mixing.mixture(docs, labels, {"clean": 0.97, "poor": 0.02, "toxic": 0.01}).collect()
+    main = "poor" if empty == "clean" else "clean"
+    used = [r.copies for r in rows if names[r.doc_id] == main]
+    assert sum(c > 0 for c in used) >= 0.9 * len(used) and max(used) <= 2
+
+
+def test_mixture_with_few_documents_of_a_domain(spark):
+    docs, labels, names = _domain_docs(spark, {"clean": 1200, "poor": 2, "toxic": 80})
+    rows = mixing.mixture(docs, labels, {"clean": 0.9, "poor": 0.09, "toxic": 0.01}).collect()
+    assert sum(r.copies > 0 for r in rows if names[r.doc_id] != "toxic") >= 0.9 * 1202 and max(r.copies for r in rows) <= 2
