@@ -119,8 +119,7 @@ def fit_rates(mixed: DataFrame, targets: list[float | None], tolerance: float =
 
 
 def mixture(
-    docs: DataFrame, labels: DataFrame, weights: dict[str, float], scarce: str | None = None, snap: float = 0.25, sample_rows: int = 10_000,
-    most_repeats: float = 4.0,
+    docs: DataFrame, labels: DataFrame, weights: dict[str, float], scarce: str | None = None, sample_rows: int = 10_000, most_repeats: float = 4.0
 ) -> DataFrame:
     """Rates for every row of ``docs``: its columns but ``text``, and ``n_tokens``,
     ``posterior`` (in the order of ``weights``), ``rate`` and ``copies``.
@@ -129,20 +128,18 @@ def mixture(
     the tokens of domain ``scarce`` (the first one by default) allow without repeating them.
     A domain with too few tokens to meet its share by ``most_repeats`` uses of each has no
     target: its documents enter once and the other domains share out its part.
-    ``copies`` rounds the rate up or down by a hash of the row's id, so that its mean is the rate;
-    a rate within ``snap`` of a whole number is rounded to it, which spares plain documents
-    the draw. Texts without words have no tokens and take the rate of their posterior. A
+    ``copies`` rounds the rate up or down by a hash of the row's id, so that its mean is the rate.
+    Texts without words have no tokens and take the rate of their posterior. A
     table without tokens keeps rate 1.
     """
     names = tuple(weights)
     mixed = store(domain_posteriors(docs, labels, names, sample_rows), "posteriors")
     have = [x or 0.0 for x in mixed.agg(*[F.sum(F.col("mix.n_tokens") * F.col("mix.posterior")[k]) for k in range(len(names))]).first()]
     steps = fit_rates(mixed, reachable_targets(have, list(weights.values()), names.index(scarce or names[0]), most_repeats))
-    whole = F.round("rate")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
     return (
         mixed.withColumn("rate", rate_of(F.col("mix.posterior"), steps))
-        .withColumn("copies", F.when(F.abs(F.col("rate") - whole) <= snap, whole).otherwise(F.floor(F.col("rate") + draw)).cast("int"))
+        .withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
         .select(*[f"`{c}`" for c in mixed.columns if c != "mix"], "mix.n_tokens", "mix.posterior", "rate", "copies")
     )
 

@@ -139,3 +139,10 @@ def test_mixture_with_few_documents_of_a_domain(spark):
     docs, labels, names = _domain_docs(spark, {"clean": 1200, "poor": 2, "toxic": 80})
     rows = mixing.mixture(docs, labels, {"clean": 0.9, "poor": 0.09, "toxic": 0.01}).collect()
     assert sum(r.copies > 0 for r in rows if names[r.doc_id] != "toxic") >= 0.9 * 1202 and max(r.copies for r in rows) <= 2
+
+
+def test_copies_meet_the_target_shares(spark):
+    docs, labels, _ = _domain_docs(spark, {"clean": 3000, "poor": 1000, "toxic": 1000})
+    rows = mixing.mixture(docs, labels, {"clean": 0.9, "poor": 0.06, "toxic": 0.04}).collect()
+    tokens = sum(r.copies * r.n_tokens * np.array(r.posterior) for r in rows)
+    assert tokens / tokens.sum() == pytest.approx([0.9, 0.06, 0.04], abs=0.012)
