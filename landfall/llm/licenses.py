@@ -3,8 +3,8 @@
 Licence templates are indexed by word and position. A document frequency over the whole
 corpus tells how rare each template word is. For every text the rarest words it shares
 with a template are looked up; those that agree on where the template would start (their
-position in the text minus their position in the template) give an alignment. A template
-is found where an alignment holds all of its mandatory key phrases.
+position in the text minus their position in the template) give an alignment, and so does
+every place of a mandatory key phrase, however common its words are. A template is found where an alignment holds all of its mandatory phrases.
 """
 
 from __future__ import annotations
@@ -118,17 +118,24 @@ class TemplateIndex:
                     for here in places[word]:
                         votes[here - there].add(word)
             need = min(2, len(rare))
+            for phrase in self.phrases[k]:
+                key = tuple(phrase)
+                if key not in phrase_places:
+                    phrase_places[key] = phrase_starts(words, phrase)
+            anchors = {
+                here - there
+                for phrase in self.phrases[k]
+                for there in phrase_starts(template, phrase) or [0]
+                for here in phrase_places[tuple(phrase)]
+            }
             best = None
-            for start in sorted(votes):
+            for start in sorted(anchors | votes.keys()):
                 agreeing = set().union(*(votes.get(start + d, set()) for d in range(self.slack + 1)))
-                if len(agreeing) < need:
+                if start not in anchors and len(agreeing) < need:
                     continue
                 first, last = start - self.slack, start + len(template) + 2 * self.slack
                 for phrase in self.phrases[k]:
-                    key = tuple(phrase)
-                    if key not in phrase_places:
-                        phrase_places[key] = phrase_starts(words, phrase)
-                    if not any(first <= p <= last - len(phrase) for p in phrase_places[key]):
+                    if not any(first <= p <= last - len(phrase) for p in phrase_places[tuple(phrase)]):
                         break
                 else:
                     hit = sum(self.idf[w] for i, w in enumerate(template) if 0 <= start + i < len(words) and words[start + i] == w)

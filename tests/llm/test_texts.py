@@ -146,3 +146,9 @@ def test_copies_meet_the_target_shares(spark):
     rows = mixing.mixture(docs, labels, {"clean": 0.9, "poor": 0.06, "toxic": 0.04}).collect()
     tokens = sum(r.copies * r.n_tokens * np.array(r.posterior) for r in rows)
     assert tokens / tokens.sum() == pytest.approx([0.9, 0.06, 0.04], abs=0.012)
+
+
+def test_license_phrase_far_from_rarer_words():
+    index = licenses.TemplateIndex(licenses.TEMPLATES, {b"public": 90, b"license": 90, b"the": 99, b"of": 99, b"to": 99, b"v": 99, b"2": 99, b"0": 99}, 100)
+    text = "the subject " + "filler " * 50 + "under the Mozilla Public License " + "filler " * 50 + "terms"
+    assert [(label, share > 0) for label, _, share in index.find(licenses.words_of(text))] == [("mpl", True)]
