@@ -32,13 +32,18 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def patterns_of(url: Column) -> Column:
-    """Every pattern that covers ``url``: its host, the domains above it, and its host with each
-    leading part of the path (``example.com/ads/``)."""
+    """Every pattern that covers ``url``: its host, the domains above it, its host with each
+    leading part of the path (``example.com/ads/``), and the page itself: its host with the whole path,
+    with and without a final slash, and with the query where there is one."""
     labels = F.split(urls.host(url), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     parts = F.split(urls.path(url), "/")
     prefixes = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat(F.lower(F.array_join(F.slice(parts, 1, i), "/")), F.lit("/")))
-    return F.array_distinct(F.concat(domains, F.transform(prefixes, lambda p: F.concat(urls.host(url), p))))
+    whole = F.lower(urls.path(url))
+    bare = F.regexp_replace(whole, "/$", "")
+    query = F.lower(F.regexp_extract(url, r"^[^?#]*(\?[^#]+)", 1))
+    paths = F.concat(prefixes, F.array(bare, F.concat(bare, F.lit("/")), F.concat(whole, query)))
+    return F.array_distinct(F.concat(domains, F.transform(paths, lambda p: F.concat(urls.host(url), p))))
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:

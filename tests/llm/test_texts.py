@@ -152,3 +152,12 @@ def test_license_phrase_far_from_rarer_words():
     index = licenses.TemplateIndex(licenses.TEMPLATES, {b"public": 90, b"license": 90, b"the": 99, b"of": 99, b"to": 99, b"v": 99, b"2": 99, b"0": 99}, 100)
     text = "the subject " + "filler " * 50 + "under the Mozilla Public License " + "filler " * 50 + "terms"
     assert [(label, share > 0) for label, _, share in index.find(licenses.words_of(text))] == [("mpl", True)]
+
+
+def test_list_entries_for_single_pages(spark):
+    entries = ["bad.com/x.html", "bad.com/ads", "bad.com/dir/", "bad.com/p?id=1"]
+    changes = spark.createDataFrame([("l", e, "add") for e in entries], "list_name string, pattern string, action string").selectExpr("*", "timestamp '2024-01-01' changed_at")
+    blocked = ["http://bad.com/X.html", "http://bad.com/x.html?a=1#f", "http://bad.com/ads", "http://bad.com/ads/", "http://bad.com/dir", "http://bad.com/dir/y", "http://bad.com/p?id=1"]
+    free = ["http://bad.com/", "http://bad.com/x.htm", "http://bad.com/p?id=2", "http://bad.com/ads.html", "http://a.bad.com/ads"]
+    captures = spark.createDataFrame([(u,) for u in blocked + free], "url string").selectExpr("url", "timestamp '2024-02-01' fetched_at")
+    assert {r.url for r in url_lists.judge_captures(captures, changes).collect() if r.blocked} == set(blocked)
