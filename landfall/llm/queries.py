@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontamination, jaccard_join, licenses, mixing, ordinal, rules, shards, token_store
+from landfall.llm import copies, decontamination, jaccard_join, licenses, mixing, ordinal, rules, shards, token_store
 from landfall.llm.common import store
 from landfall.session import run_dir
 from landfall.tables import table
@@ -84,3 +84,8 @@ def graded_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     return ordinal.grade_texts(table(spark, folder, "documents").select("doc_id", "text"), labels.select("doc_id", grade.alias("grade")))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of its group of equal texts."""
+    return copies.mark_copies(table(spark, folder, "documents"))
