@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import copies, decontamination, jaccard_join, licenses, mixing, ordinal, rules, shards, token_store
+from landfall.llm import alignment, copies, decontamination, jaccard_join, licenses, mixing, ordinal, rules, shards, token_store
 from landfall.llm.common import store
 from landfall.session import run_dir
 from landfall.tables import table
@@ -89,3 +89,9 @@ def graded_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     return copies.mark_copies(table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokenizer cut every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokenizers(table(spark, folder, "documents"), default_tokenizer(), pieces)

@@ -142,11 +142,13 @@ class _Pieces(dict):
 class Encoder:
     """Encodes whole texts with a tokenizer file of the ``tokenizers`` library."""
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, plain_specials: bool = False):
+        """With ``plain_specials`` the strings of special tokens are ordinary text."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = plain_specials
         pre = type(self.tokenizer.pre_tokenizer).__name__
         self.by_piece = pre == "ByteLevel" and self.tokenizer.normalizer is None
         self.pieces = _Pieces(self.tokenizer, " ", _Pieces(self.tokenizer, "", most=50_000))
