@@ -55,7 +55,13 @@ class ByteLevelSide:
 
 
 class PieceSide:
-    """Tokens of a SentencePiece model, which puts a space before the text itself."""
+    """Tokens of a SentencePiece model, which puts a space before the text itself.
+
+    Where no piece of the vocabulary holds a space after another character, a token starts at
+    every space that follows a word, so each word is encoded once and remembered. ``most``
+    bounds the characters remembered."""
+
+    most = 20_000_000
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -63,9 +69,26 @@ class PieceSide:
         self.model = SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
         self.bytes_of = [bytes([int(p[3:5], 16)]) if self.model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        self.by_word = not any("▁" in p.lstrip("▁") for p in pieces) and self.model.encode("a  b ", out_type=str) == ["▁a", "▁", "▁b", "▁"]
+        self.known, self.held = {}, 0
+
+    def _ids(self, texts: Sequence[str]) -> list[bytes]:
+        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode(list(texts), num_threads=1)]
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.uint32) for ids in self.model.encode(list(texts), num_threads=1)]
+        words = [t.split(" ") if self.by_word else [""] for t in texts]
+        whole = [k for k, w in enumerate(words) if "" in w]  # more than one space between words
+        for k in whole:
+            words[k] = []
+        if self.held > self.most:
+            self.known, self.held = {}, 0
+        new = [*set().union(*words).difference(self.known)]
+        self.known.update(zip(new, self._ids(new), strict=True))
+        self.held += sum(map(len, new))
+        ids = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        for k, found in zip(whole, self._ids([texts[k] for k in whole]), strict=True):
+            ids[k] = found
+        return [np.frombuffer(i, "<u4") for i in ids]
 
 
 def load_sides(byte_level: str, pieces: bytes) -> tuple[ByteLevelSide, PieceSide]:

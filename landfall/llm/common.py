@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +59,10 @@ def add_text_result(
     return df.select(*passed.columns, F.col("text").cast("binary").alias("_text_bytes")).mapInArrow(work, passed.schema.add(into, kind))
 
 
-def map_groups(df: DataFrame, by: str, work: Callable[[pa.Table, np.ndarray], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Bring the rows of each value of ``by`` (bigint) together and process whole groups.
+def map_groups(df: DataFrame, by: str, work: Callable[[pa.Table, np.ndarray], pa.RecordBatch | None], schema: str,
+               then: Sequence[str] = ()) -> DataFrame:
+    """Bring the rows of each value of ``by`` (bigint) together, in the order of the columns
+    ``then``, and process whole groups.
 
     ``work`` gets a table of complete groups and the row numbers at which they begin, so
     that many small groups cost one call. A group must fit in a task's memory.
@@ -88,4 +90,4 @@ def map_groups(df: DataFrame, by: str, work: Callable[[pa.Table, np.ndarray], pa
         if held and (out := work(*whole(held))) is not None:
             yield out
 
-    return df.repartition(by).sortWithinPartitions(by).mapInArrow(run, schema)
+    return df.repartition(by).sortWithinPartitions(by, *then).mapInArrow(run, schema)

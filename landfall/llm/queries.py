@@ -33,7 +33,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     position of the first id, number of ids and their checksum."""
     path = run_dir(spark, "tokens")
     token_store.write_tokens(table(spark, folder, "documents"), path, default_tokenizer(), END_OF_DOCUMENT)
-    return token_store.read_documents(spark, path).drop("ids")
+    return token_store.read_documents(spark, path, with_ids=False)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ follow ascending ``doc_id``.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
@@ -114,6 +115,7 @@ class _Pieces(dict):
 
     def __init__(self, tokenizer, prefix: str, bare: _Pieces | None = None, most: int = 400_000):
         self.tokenizer, self.prefix, self.bare, self.most = tokenizer, prefix, self if bare is None else bare, most
+        self.line_break = self._encode("\n")
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
@@ -121,21 +123,17 @@ class _Pieces(dict):
         if "\n" in piece:
             line, _, rest = piece.partition("\n")
             if line and rest and not line[-1].isspace() and not rest[0].isspace():
-                return self[line] + self._encode("\n") + self.bare[rest]
+                return self[line] + self.line_break + self.bare[rest]
         word = piece.rstrip(PUNCTUATION)
         if len(word) < len(piece) and word.isalpha():
-            return self[word] + self.bare[piece[len(word) :]]
-        ids = self._encode(self.prefix + piece)
+            ids = self[word] + self.bare[piece[len(word) :]]
+        else:
+            ids = self._encode(self.prefix + piece)
         if len(self) < self.most and len(piece) < 64:
             self[piece] = ids
         return ids
 
     def _encode(self, text: str) -> bytes:
-        if text == "\n":  # asked for at every line break
-            ids = self.get(text)
-            if ids is None:
-                ids = self[text] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            return ids
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
@@ -149,8 +147,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = plain_specials
-        pre = type(self.tokenizer.pre_tokenizer).__name__
-        self.by_piece = pre == "ByteLevel" and self.tokenizer.normalizer is None
+        rules = json.loads(content)
+        pre = rules["pre_tokenizer"] or {}
+        plain = pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True) and rules["normalizer"] is None
+        # An added token must not reach over a cut.
+        added = [] if plain_specials else self.tokenizer.get_added_tokens_decoder().values()
+        self.by_piece = plain and not any(t.lstrip or t.rstrip or t.content[0] not in PUNCTUATION or len(t.content.split()) > 1 for t in added)
         self.pieces = _Pieces(self.tokenizer, " ", _Pieces(self.tokenizer, "", most=50_000))
 
     def _whole(self, text: str) -> bytes:
@@ -164,7 +166,7 @@ class Encoder:
             return self._whole(text)
         first, *rest = text.split(" ")
         try:
-            return (self._whole(first) if first else b"") + b"".join(map(self.pieces.__getitem__, rest))
+            return (self.pieces.bare[first] if first else b"") + b"".join(map(self.pieces.__getitem__, rest))
         except LookupError:
             return self._whole(text)
 
@@ -173,8 +175,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
     """Encode every text of ``docs`` (``doc_id``, ``text``) and write a token table to ``path``.
 
     ``end_id`` follows each document. Documents stand in ascending ``doc_id`` order, rows
-    without an id first, rows with the same id in the order of their texts' hashes. A null
-    text counts as empty. The tokenizer file is read by the driver and sent to the tasks.
+    without an id first (they share a task), rows with the same id in the order of their
+    texts' hashes. A null text counts as empty. Texts of any length are encoded whole. An empty
+    table gives an empty token table. Other columns are ignored. The tokenizer file is read by the driver and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         held = docs.sparkSession.sparkContext.broadcast({"file": f.read()})
@@ -207,9 +210,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
         if texts:
             yield segment()
 
-    order = ("doc_id", "_tie")
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("_tie", F.xxhash64("text"))
-    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    # Range bounds are sampled from doc_id alone, so no text is read twice.
+    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     fields = "part int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, payload binary"
     ordered.mapInArrow(work, fields).write.parquet(path)
 
@@ -221,9 +223,10 @@ def part_starts(segments: DataFrame) -> DataFrame:
     return parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Read a token table back: ``doc_id, start, n_tokens, ids_crc32, ids``, where ``start``
-    counts the ids of all documents before and ``ids`` holds unsigned 32-bit integers."""
+    counts the ids of all documents before and ``ids`` holds unsigned 32-bit integers. Every id
+    is decoded for the checksum, also without the column ``ids``."""
     schema = pa.schema([
         ("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary()),
     ])
@@ -235,13 +238,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(lengths)
                 data = Segment(row["payload"]).all().astype("<u4").tobytes()
                 ids = [data[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths.tolist())]
-                yield batch_of(schema, np.full(len(ids), row["part"], np.int32), row["doc_ids"], row["first"] + ends - lengths, lengths, [zlib.crc32(i) for i in ids], ids)
+                shown = ids if with_ids else [None] * len(ids)
+                yield batch_of(schema, np.full(len(ids), row["part"], np.int32), row["doc_ids"], row["first"] + ends - lengths, lengths, [zlib.crc32(i) for i in ids], shown)
 
     segments = spark.read.parquet(path)
     rows = segments.mapInArrow(work, "part int, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
     # One row for each part that was written, so this side stays far below a broadcast's limit.
     rows = rows.join(F.broadcast(part_starts(segments)), "part")
-    return rows.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", "ids")
+    return rows.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
 
 
 def read_positions(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:

@@ -57,6 +57,21 @@ def test_token_table_round_trip(spark, tmp_path):
     assert {r.position: r.id for r in token_store.read_positions(spark, str(tmp_path / "t"), wanted).collect()} == {p: every[p] for p in (0, 7, start - 1)}
 
 
+@pytest.mark.parametrize("plain_specials", [False, True])
+def test_encoding_by_words_equals_plain_encoding(plain_specials):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, plain = token_store.Encoder(open(file, encoding="utf-8").read(), plain_specials), Tokenizer.from_file(file)
+    plain.encode_special_tokens = plain_specials
+    assert encoder.by_piece
+    rng = random.Random(2)
+    parts = [" ", " ", "\n", "\r", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "a", "Word", "don't", "'ll", "'", ",", ".", "$$$", "(", "12", "é", "漢", "ß", "😀", "\u0301", "<|endoftext|>", "_", "²"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 12)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_measures_and_binomial():
     measures = dict(zip(rules.MEASURES, rules.measure_text("a b c x\n\na b c x\n# é".encode())))
     assert measures == {"n_words": 10, "word_chars": 10, "n_symbols": 1, "n_punctuation": 1, "n_capitals": 0, "n_lines": 3, "n_dup_lines": 1, "n_repeat_words": 8}
