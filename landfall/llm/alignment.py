@@ -61,7 +61,7 @@ class PieceSide:
     every space that follows a word, so each word is encoded once and remembered. ``most``
     bounds the characters remembered."""
 
-    most = 20_000_000
+    most = 6_000_000
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
