@@ -18,6 +18,7 @@ that need exactly-once rows semi-join the raw table to the ledger.
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from landfall.operators import ledger as ledgers
 from landfall.operators.selection import (
     FEED_LOOKBACK,
+    list_folder,
     lookback_filter,
     month_or_excluded_name,
     route_target,
@@ -47,7 +49,7 @@ from landfall.schemas import (
     ZIP_VIEW_COLUMNS,
 )
 from landfall.session import run_dir
-from landfall.sources import archives, delimited, workbooks
+from landfall.sources import archives, delimited, large_files, workbooks
 from landfall.storage import Warehouse
 from landfall.tables import table
 
@@ -124,6 +126,14 @@ def _extract_parser(columns, key, quoted: bool):
     return parse
 
 
+def _large_extract_parser(columns, key):
+    def parse(spark: SparkSession, location: str, name: str) -> DataFrame:
+        rows, rejects = large_files.read_large_unquoted(spark, location, name, columns)
+        return _with_rejects(_first_per_key(rows, key), rejects, columns)
+
+    return parse
+
+
 @dataclass(frozen=True)
 class Feed:
     """One delivery feed: where its files land and how a run loads them."""
@@ -138,6 +148,8 @@ class Feed:
     name_rule: Callable[[Column], Column] | None = None
     route: str | None = None
     base_table: str | None = None
+    # Reads one large file of a landing folder by many tasks: (session, location, name of the file).
+    parse_large: Callable[[SparkSession, str, str], DataFrame] | None = None
 
 
 def _lookback(name: str) -> dict:
@@ -167,6 +179,7 @@ FEEDS: dict[str, Feed] = {
         "transaction", "extracts/", "transaction_extract_raw", TRANSACTION_COLUMNS,
         _extract_parser(TRANSACTION_COLUMNS, ("extraction_date", "item_technical_number"), quoted=False),
         route="Transaction", base_table="transaction_extract_raw", **_lookback("transaction"),
+        parse_large=_large_extract_parser(TRANSACTION_COLUMNS, ("extraction_date", "item_technical_number")),
     ),
     "actions": Feed(
         "actions", "extracts/", "action_extract_raw", ACTION_COLUMNS,
@@ -229,23 +242,45 @@ def load_stamp(run_at: Column, load_order: Column) -> Column:
 
 
 def contents_from_table(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """File contents of the chosen files, from a table of delivered files."""
-    return files.join(chosen.select("path"), "path", "left_semi").select("file_name", "content")
+    """File contents of the chosen files, from a table of delivered files. Readers get a file's
+    path as its name, since files of two folders may share a name."""
+    return files.join(chosen.select("path"), "path", "left_semi").select(F.col("path").alias("file_name"), "content")
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """Contents of a real landing folder. Only the chosen files are read, by path; their list is
+    small (one entry per new file), so it is collected to drive the scan. Files above
+    ``large_bytes`` are read in splits where the feed can do so."""
 
+    spark: SparkSession
+    root: str
+    large_bytes: int = 64 << 20
 
-def contents_from_folder(spark: SparkSession, root: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A contents reader for a real landing folder: only the chosen files are read, by
-    path, with Spark's binary file source. The path list of one run is small (one entry
-    per new file), so it is collected to the driver to drive the scan."""
+    def location(self, path: str) -> str:
+        return f"{self.root.rstrip('/')}/{path}"
 
-    def read(files: DataFrame, chosen: DataFrame) -> DataFrame:
-        paths = [f"{root.rstrip('/')}/{r[0]}" for r in chosen.select("path").collect()]
+    def __call__(self, files: DataFrame, chosen: DataFrame) -> DataFrame:
+        paths = {self.location(r[0]): r[0] for r in chosen.select("path").collect()}
         if not paths:
-            return files.select("file_name", "content").limit(0)
-        raw = spark.read.format("binaryFile").load(paths)
-        return raw.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+            return self.spark.createDataFrame([], "file_name string, content binary")
+        raw = self.spark.read.format("binaryFile").load(list(paths))
+        below_root = F.substring_index("path", re.sub(r"^\w+:(//[^/]*)?", "", self.location("")), -1)
+        return raw.select(below_root.alias("file_name"), "content")
 
-    return read
+
+def contents_from_folder(spark: SparkSession, root: str) -> LandingFolder:
+    """A contents reader for a real landing folder."""
+    return LandingFolder(spark, root)
+
+
+def _parse_chosen(spark: SparkSession, feed: Feed, files: DataFrame, chosen: DataFrame, contents: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Rows and failures of all chosen files, large ones read in splits."""
+    if feed.parse_large is None or not isinstance(contents, LandingFolder):
+        return feed.parse(contents(files, chosen))
+    large = F.col("size_bytes") > contents.large_bytes
+    parts = [feed.parse_large(spark, contents.location(r[0]), r[0]) for r in chosen.where(large).select("path").collect()]
+    return _union([feed.parse(contents(files, chosen.where(~large))), *parts])
 
 
 def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse, as_of: str = RUN_INSTANT, env: str = "prod",
@@ -258,17 +293,21 @@ def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse,
     """
     files = files if files is not None else table(spark, folder, "feed_files")
     ledger = warehouse.ledger("file_ledger", table(spark, folder, "file_ledger"))
+    return load_files(spark, feed, warehouse, files, new_files(files, ledger, feed, ts(as_of), env), contents, as_of, env)
+
+
+def load_files(spark: SparkSession, feed: Feed, warehouse: Warehouse, files: DataFrame, chosen: DataFrame,
+               contents: Callable[[DataFrame, DataFrame], DataFrame], as_of: str = RUN_INSTANT, env: str = "prod") -> FeedRun:
+    """Parse, land and log the ``chosen`` files (with ``load_order``) of the listing ``files``."""
     batch_id = str(uuid.uuid4())
-    chosen = new_files(files, ledger, feed, ts(as_of), env)
     run_at = load_instant(warehouse, feed, as_of)
     chosen_path = f"{warehouse.root}/_runs/{batch_id}/files"
     chosen.write.parquet(chosen_path)
     chosen = spark.read.parquet(chosen_path)
     staged_path = f"{warehouse.root}/_runs/{batch_id}/parsed"
-    feed.parse(contents(files, chosen)).write.parquet(staged_path)
+    _parse_chosen(spark, feed, files, chosen, contents).withColumnRenamed("file_name", "path").write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    info = chosen.select("file_name", "load_order")
-    good = staged.where(F.col("_reason").isNull()).join(info, "file_name")
+    good = staged.where(F.col("_reason").isNull()).join(chosen.select("path", "file_name", "load_order"), "path")
     landed = good.select(
         *feed.columns,
         load_stamp(run_at, F.col("load_order")).alias("last_updated_datetime"),
@@ -277,11 +316,10 @@ def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse,
         F.col("source_line").cast("bigint"),
     )
     warehouse.append_raw(feed.raw_table, landed)
-    rejects = staged.where(F.col("_reason").isNotNull()).select("file_name", F.col("_reason").alias("reason")).distinct()
-    rejects = chosen.join(rejects, "file_name").select("file_id", "file_name", "reason", F.lit(feed.name).alias("feed"), F.lit(batch_id).alias("batch_id"))
+    failed = staged.where(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason")).distinct()
+    rejects = chosen.join(failed, "path").select("file_id", "file_name", "reason", F.lit(feed.name).alias("feed"), F.lit(batch_id).alias("batch_id"))
     warehouse.append_rejects(rejects, feed.name)
-    loaded = chosen.join(rejects.select("file_name"), "file_name", "left_anti")
-    ledger_rows = ledgers.file_ledger_rows(loaded, run_at, env, batch_id)
+    ledger_rows = ledgers.file_ledger_rows(chosen.join(failed, "path", "left_anti"), run_at, env, batch_id)
     warehouse.append_ledger("file_ledger", ledger_rows, writer=feed.name)
     landed_now = warehouse.landed(feed.raw_table)
     landed_now = landed_now.where(F.col("batch_id") == batch_id) if landed_now is not None else None
@@ -289,6 +327,18 @@ def run_feed(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse,
     return FeedRun(feed, batch_id, chosen, landed_now, warehouse.rejects().where(F.col("batch_id") == batch_id), logged)
 
 
+def load_archive(spark: SparkSession, root: str, path: str, feed: Feed, warehouse: Warehouse, as_of: str = RUN_INSTANT, env: str = "prod") -> FeedRun:
+    """Load the file ``path`` below ``root`` with many tasks, such as a feed's full archive, as the
+    daily run loads a delivered file. The name rules and the lookback of daily files do not apply;
+    a file that is logged already is not loaded again."""
+    chosen = list_folder(spark, f"{root.rstrip('/')}/{path}").drop("content").withColumn("path", F.lit(path))
+    ledger = warehouse.ledger("file_ledger")
+    if ledger is not None:
+        chosen = ledgers.unseen_files(chosen, ledger, env)
+    chosen = chosen.withColumn("load_order", F.lit(1))
+    return load_files(spark, feed, warehouse, chosen, chosen, LandingFolder(spark, root, large_bytes=0), as_of, env)
+
+
 def landed_before(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Rows of a feed's raw table from loads before the warehouse; none where the folder has no such table."""
     if feed.base_table:
