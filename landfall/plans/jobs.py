@@ -11,7 +11,9 @@ warehouse starts from the rows landed before.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +92,10 @@ def _appended(load: Load, name: str, model: Callable[[DataFrame], DataFrame]) ->
 def readership_csv_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Load new readership CSV files, then update the deduplicated readership table."""
-    load = _load(spark, folder, "readership_csv", warehouse, as_of, env)
+    return _csv_reads(_load(spark, folder, "readership_csv", warehouse, as_of, env))
+
+
+def _csv_reads(load: Load) -> DataFrame:
     state = _reduced(load, "readership_csv_latest", lambda rows: dedup.latest_load(rows, rd.CSV_EVENT_KEY))
     return _derived(load, "readership_csv", rd.readership_csv_model(state))
 
@@ -98,13 +103,20 @@ def readership_csv_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTAN
 def readership_zip_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Load new zipped view files, then extend the document-view table."""
-    return _appended(_load(spark, folder, "readership_zip", warehouse, as_of, env), "document_views", rd.views_model)
+    return _zip_views(_load(spark, folder, "readership_zip", warehouse, as_of, env))
+
+
+def _zip_views(load: Load) -> DataFrame:
+    return _appended(load, "document_views", rd.views_model)
 
 
 def readership_xlsx_banner_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Load new banner workbooks, then update the workbook readership table."""
-    load = _load(spark, folder, "readership_xlsx_banner", warehouse, as_of, env)
+    return _banner_reads(_load(spark, folder, "readership_xlsx_banner", warehouse, as_of, env))
+
+
+def _banner_reads(load: Load) -> DataFrame:
     state = _reduced(load, "research_reads_latest", lambda rows: dedup.latest_load(rows, rd.BANNER_EVENT_KEY))
     return _derived(load, "research_reads", rd.banner_select(state))
 
@@ -112,7 +124,10 @@ def readership_xlsx_banner_job(spark: SparkSession, folder: str, as_of: str = RU
 def readership_xlsx_spacer_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Load new spacer workbooks, then update the workbook document-view table."""
-    load = _load(spark, folder, "readership_xlsx_spacer", warehouse, as_of, env)
+    return _spacer_views(_load(spark, folder, "readership_xlsx_spacer", warehouse, as_of, env))
+
+
+def _spacer_views(load: Load) -> DataFrame:
     state = _reduced(load, "doc_views_latest", lambda rows: dedup.latest_load(rows, rd.SPACER_EVENT_KEY))
     return _derived(load, "doc_views", rd.spacer_select(state))
 
@@ -120,7 +135,44 @@ def readership_xlsx_spacer_job(spark: SparkSession, folder: str, as_of: str = RU
 def readership_csv_segment_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Load new account-statistics files, then extend the buy-side segment table."""
-    return _appended(_load(spark, folder, "readership_csv_segment", warehouse, as_of, env), "account_segment", rd.segment_model)
+    return _segment_reads(_load(spark, folder, "readership_csv_segment", warehouse, as_of, env))
+
+
+def _segment_reads(load: Load) -> DataFrame:
+    return _appended(load, "account_segment", rd.segment_model)
+
+
+# How to update each feed's table, and its columns for report id, title, firm, reader, e-mail and time.
+READS = {
+    "readership_csv": (_csv_reads, ("contributor_provided_id", "title", "customer_name", "user_name", "business_email", "transaction_date")),
+    "readership_zip": (_zip_views, ("raw_doc_id", "title", None, "name", "useremail", "viewed_datetime")),
+    "readership_xlsx_banner": (_banner_reads, ("doc_id", "report_title", "firm_name", "reader_name", "email", "date_time_read")),
+    "readership_csv_segment": (_segment_reads, ("doc_id", "headline", "account_name", "user_name", "email", "event_date")),
+    "readership_xlsx_spacer": (_spacer_views, ("doc_id", "headline", "client_name", "user_name", "user_email", "viewed_date")),
+}
+READ_COLUMNS = ("doc_id", "title", "firm_name", "reader_name", "reader_email", "read_at")
+
+
+def readership_feeds_job(spark: SparkSession, folder: str, as_of: str = RUN_INSTANT, env: str = "prod",
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the new files of all readership feeds, then update their tables and the one table of
+    who read which report when.
+
+    No table is touched before every feed has landed and logged its files. A run that stops
+    earlier leaves all of them as they were, and the next run makes up for it.
+    """
+    wh = warehouse or Warehouse(spark, run_dir(spark, "readership-feeds"))
+    with ThreadPoolExecutor(max_workers=len(READS)) as pool:
+        loads = dict(zip(READS, pool.map(lambda feed: _load(spark, folder, feed, wh, as_of, env), READS)))
+    logged = {batch for load in loads.values() for batch in load.logged}
+    parts = []
+    for feed, (update, columns) in READS.items():
+        values = [F.lit(None).cast("string").alias(name) if c is None else F.col(c).alias(name) for c, name in zip(columns, READ_COLUMNS)]
+        parts.append(update(loads[feed]).select(F.lit(feed).alias("feed"), *values))
+    previous = wh.current("report_reads")
+    if previous is not None and logged <= wh.applied_batches("report_reads"):
+        return previous
+    return wh.write_version("report_reads", reduce(DataFrame.unionByName, parts), logged)
 
 
 # Receivables -------------------------------------------------------------------------------

@@ -127,6 +127,11 @@ class Warehouse:
         """Replace table ``name`` by ``df``, which also brings in ``batches``; returns the table."""
         return self.spark.read.parquet(self._write(name, df, batches))
 
+    def appended(self, name: str, schema: str) -> DataFrame:
+        """Rows that a stream has appended to table ``name``; none before its first ones."""
+        rows = self._read(self.table_path(name))
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
     def current_path(self, name: str) -> str | None:
         written = self._written(name)
         return written[-1]["path"] if written else None

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.plans.ads import chosen_reports, spend_rows, stamp_text
+from landfall.plans.ads import ad_spend_model, chosen_reports, spend_rows, stamp_text
 from landfall.schemas import AD_SPEND_COLUMNS
 from landfall.storage import Warehouse
 from landfall.streaming import start_stream
@@ -39,5 +39,9 @@ def spend_after_stream(warehouse: Warehouse) -> DataFrame:
     """Flat ad-spend rows of the newest report of each advertisable and day."""
     day = ["advertisable_eid", "snapshot_date"]
     newest = Window.partitionBy(*day).orderBy(F.col("fetched_at").desc(), F.col("report_id").desc(), "batch_id")
+    landed = warehouse.landed(SPEND)
+    if landed is None:
+        reports = warehouse.spark.createDataFrame([], "report_id bigint, advertisable_eid string, snapshot_date date, fetched_at timestamp, http_status int, payload string")
+        return ad_spend_model(reports)
     reports = warehouse.ledger(REPORTS).withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
-    return warehouse.landed(SPEND).join(reports.select(*day, "batch_id"), [*day, "batch_id"], "left_semi").select(*AD_SPEND_COLUMNS)
+    return landed.join(reports.select(*day, "batch_id"), [*day, "batch_id"], "left_semi").select(*AD_SPEND_COLUMNS)

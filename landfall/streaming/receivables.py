@@ -37,5 +37,6 @@ def stream_current_actions(rows: DataFrame, warehouse: Warehouse, checkpoint: st
 def current_after_stream(warehouse: Warehouse) -> DataFrame:
     """Current state of every action that a stream has seen."""
     newest = Window.partitionBy(ACTION_KEY).orderBy(F.col("ranking").desc())
-    rows = warehouse.spark.read.parquet(warehouse.table_path(STATE_TABLE))
+    columns = ", ".join(f"{c} {'timestamp_ntz' if c == 'extraction_date' else 'string'}" for c in ACTION_MODEL)
+    rows = warehouse.appended(STATE_TABLE, f"ranking int, {columns}")
     return rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*ACTION_MODEL)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators import ledger as ledgers
-from landfall.plans import ads, ingest, jobs, readership, receivables
+from landfall.plans import ads, ingest, jobs, publishing, readership, receivables
 from landfall.plans.ingest import FEEDS, raw_table, run_feed
 from landfall.schemas import READERSHIP_CSV_COLUMNS
 from landfall.session import shared_dir
@@ -263,3 +263,49 @@ def test_two_incremental_readership_runs_equal_a_full_rebuild(spark, data_root,
     views = jobs.readership_zip_job(spark, folder, as_of="2024-07-01 00:00:00", warehouse=wh)
     full_views = readership.views_model(raw_table(spark, folder, FEEDS["readership_zip"], wh))
     assert views.exceptAll(full_views).count() == 0 and full_views.exceptAll(views).count() == 0
+
+
+def test_all_readership_feeds_in_one_run(spark, data_root, early_folder, monkeypatch):
+    """A run that stops while a feed lands its files leaves every table as it was; the next one
+    gives what the five jobs give."""
+    folder, wh, append = _folder(data_root), _wh(spark), Warehouse.append_raw
+    before = jobs.readership_feeds_job(spark, early_folder, as_of=EARLY, warehouse=wh)
+    written = wh._read(wh._versions_path()).count()
+
+    def failing(self, name, rows):
+        if name == FEEDS["readership_zip"].raw_table:
+            raise _Stopped(name)
+        return append(self, name, rows)
+
+    monkeypatch.setattr(Warehouse, "append_raw", failing)
+    with pytest.raises(_Stopped):
+        jobs.readership_feeds_job(spark, folder, warehouse=wh)
+    monkeypatch.setattr(Warehouse, "append_raw", append)
+    assert wh._read(wh._versions_path()).count() == written
+    out = jobs.readership_feeds_job(spark, folder, warehouse=wh)
+    assert out.count() > before.count()
+    own = {
+        "readership_csv": (jobs.readership_csv_job, "transaction_date"), "readership_zip": (jobs.readership_zip_job, "viewed_datetime"),
+        "readership_xlsx_banner": (jobs.readership_xlsx_banner_job, "date_time_read"), "readership_xlsx_spacer": (jobs.readership_xlsx_spacer_job, "viewed_date"),
+        "readership_csv_segment": (jobs.readership_csv_segment_job, "event_date"),
+    }
+    for feed, (job, read_at) in own.items():
+        alone = _wh(spark)
+        job(spark, early_folder, as_of=EARLY, warehouse=alone)
+        rows = job(spark, folder, warehouse=alone).select(F.col(read_at).alias("read_at"))
+        assert rows.count() > 0
+        same(out.where(F.col("feed") == feed).select("read_at"), rows)
+    same(jobs.readership_feeds_job(spark, folder, warehouse=wh), out)
+
+
+def test_published_views_show_new_rows_to_other_sessions(spark, data_root, early_folder):
+    folder, wh = os.path.join(data_root, "odd"), _wh(spark)
+    assert publishing.publish_views_job(spark, folder, env="dev", warehouse=wh).count() == 0
+    counts = dict(publishing.publish_views_job(spark, folder, warehouse=wh).collect())
+    assert counts == {view: model(spark, folder).count() for view, model in publishing.VIEWS.items()}
+    smaller = tempfile.mkdtemp(prefix="smaller-", dir=shared_dir(spark))
+    for name in ("action_extract_raw", "transaction_extract_raw", "ad_report_days"):
+        table(spark, folder, name).limit(0 if name == "ad_report_days" else 50).write.parquet(f"{smaller}/{name}.parquet")
+    again = dict(publishing.publish_views_job(spark, smaller, warehouse=wh).collect())
+    assert again["AD_SPEND"] == 0 and 0 < again["ACTIONS"] <= 50
+    assert spark.newSession().table("ACTIONS").count() == again["ACTIONS"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -15,6 +16,7 @@ from landfall.storage import Warehouse
 from landfall.streaming import ads as ad_stream
 from landfall.streaming import readership as readership_stream
 from landfall.streaming import receivables as receivables_stream
+from landfall.streaming import status as status_stream
 from landfall.tables import table
 
 
@@ -89,3 +91,46 @@ def test_resumed_stream_equals_the_batch_model(spark, data_root, base, name, arr
         stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 2).parquet(f"{base}/source")
         start(stream, wh, f"{base}/checkpoint", every=None).awaitTermination()
     same(result(wh), expected(spark, folder))
+
+
+def status_rows(n_batches=24):
+    """Made-up extract rows in load order: late and repeated extracts, repeated keys, null statuses."""
+    rng = random.Random(4)
+    for batch in range(n_batches):
+        for line in range(rng.randrange(6, 20)):
+            day = max(1, min(28, batch + 1 - rng.choice([0, 0, 0, 1, 5])))
+            item, status = rng.choice([None, *"abcdefgh"]), rng.choice([None, "OPEN", "DISP"])
+            yield (item, f"{day:02}/03/2024 01:00:00" if rng.random() > 0.05 else None, status, f"2024-04-{batch + 1:02} 05:00:00.00000{line % 2}", f"b{99 - batch}", f"f{line % 2}", line)
+
+
+def expected_changes(rows):
+    state, found = {}, set()
+    for batch in dict.fromkeys(r[4] for r in rows):
+        before = dict(state)
+        for item, day, status, stamp, b, file, line in rows:
+            if b == batch and item and day:
+                state[item] = max(state.get(item, ((),)), ((day, stamp, file, -line), status), key=lambda s: s[0])
+        found |= {(k, batch, before[k][1] if k in before else None, s[1], s[0][0], s[0][1]) for k, s in state.items() if k not in before and s or k in before and before[k][1] != s[1]}
+    return found
+
+
+@pytest.mark.parametrize("per_file, files_per_batch", [(7, 1), (1000, 1), (11, 3)])
+def test_status_changes_do_not_depend_on_the_division(spark, base, per_file, files_per_batch):
+    rows, wh = list(status_rows()), Warehouse(spark, f"{base}/warehouse")
+    schema = "item_technical_number string, extraction_date string, status_code string, last_updated_datetime string, batch_id string, source_file string, source_line bigint"
+    assert status_stream.status_changes(wh).count() == 0
+    for portion in (rows[:90], rows[90:]):  # the border lies within a load batch
+        spark.createDataFrame(portion, schema).coalesce(1).write.option("maxRecordsPerFile", per_file).mode("append").parquet(f"{base}/source")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{base}/source")
+        status_stream.stream_item_status(stream, wh, f"{base}/checkpoint", every=None).awaitTermination()
+    # A micro-batch that is written twice, as after a failure, changes nothing.
+    reports = spark.read.parquet(wh.table_path(status_stream.REPORTS))
+    reports.limit(20).write.mode("append").parquet(wh.table_path(status_stream.REPORTS))
+    got = status_stream.status_changes(wh).withColumn("extraction_date", F.date_format("extraction_date", "dd/MM/yyyy HH:mm:ss")).collect()
+    assert len(got) == len(set(got)) and set(map(tuple, got)) == expected_changes(rows)
+
+
+def test_streams_without_input_give_empty_results(spark, base):
+    wh = Warehouse(spark, f"{base}/warehouse")
+    assert ad_stream.spend_after_stream(wh).count() == 0
+    assert receivables_stream.current_after_stream(wh).count() == 0
