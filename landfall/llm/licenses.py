@@ -1,15 +1,16 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-Licence templates are indexed by word and position. A document frequency over the whole
-corpus tells how rare each template word is. For every text the rarest words it shares
-with a template are looked up; those that agree on where the template would start (their
-position in the text minus their position in the template) give an alignment, and so does
-every place of a mandatory key phrase, however common its words are. A template is found where an alignment holds all of its mandatory phrases.
+Every phrase that a notice must hold is indexed by its rarest word, where the document frequency
+over the whole corpus tells how rare a word is, and by that word's position in the phrase and
+in the licence template. Only these words are looked up in a text. Each of their places gives a relative
+position at which the phrase, and with it the template, would start; the phrase is then verified
+there. A template is found where an alignment holds all of its mandatory phrases.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -80,73 +81,65 @@ def phrase_starts(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 class TemplateIndex:
-    """Postings of template words, weighted by how rare they are in the corpus."""
+    """Postings of the rarest words of licence phrases, and templates weighted by how rare their
+    words are in the corpus.
 
-    def __init__(self, templates: tuple[Template, ...], frequency: dict[bytes, int], n_docs: int, rare_words: int = 3, slack: int = 5):
-        self.templates = templates
-        self.rare_words, self.slack = rare_words, slack
+    ``phrases`` are looked up besides those of the templates. ``slack`` is how many words a phrase may
+    be off its place in the template.
+    """
+
+    def __init__(self, templates: tuple[Template, ...], frequency: dict[bytes, int], n_docs: int, phrases: tuple[str, ...] = (), slack: int = 5):
+        self.templates, self.slack = templates, slack
         self.words = [words_of(t.text) for t in templates]
-        self.phrases = [[words_of(p) for p in t.phrases] for t in templates]
-        self.needed = [{w for p in phrases for w in p} for phrases in self.phrases]
-        self.vocabulary = frozenset(w for words in self.words for w in words) | frozenset(w for n in self.needed for w in n)
+        self.needed = [[tuple(words_of(p)) for p in t.phrases] for t in templates]
+        self.phrases = {p for needed in self.needed for p in needed} | {tuple(words_of(p)) for p in phrases}
+        self.vocabulary = frozenset(w for words in [*self.words, *self.phrases] for w in words)
         self.idf = {w: math.log((1 + n_docs) / (1 + frequency.get(w, 0))) + 1e-9 for w in self.vocabulary}
-        self.postings: dict[bytes, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for k, words in enumerate(self.words):
-            for position, word in enumerate(words):
-                self.postings[word][k].append(position)
-
-    def find(self, words: list[bytes]) -> list[tuple[str, int, float]]:
-        """``(label, first word, share)`` of each template found in ``words``: ``share`` is
-        the IDF-weighted part of the template that stands at its relative position."""
-        shared = self.vocabulary.intersection(words)
-        # A text that lacks a word of a mandatory phrase cannot hold the template.
-        candidates = [k for k, needed in enumerate(self.needed) if needed <= shared]
-        if not candidates:
-            return []
-        places: dict[bytes, list[int]] = defaultdict(list)
-        for position, word in enumerate(words):
-            if word in shared:
-                places[word].append(position)
-        phrase_places: dict[tuple[bytes, ...], list[int]] = {}
+        self.offsets = [[(phrase, there) for phrase in needed for there in phrase_starts(words, list(phrase)) or [0]] for words, needed in zip(self.words, self.needed)]
+        # Rarest word of each phrase, and its position there.
+        self.postings: dict[bytes, list[tuple[int, tuple[bytes, ...]]]] = defaultdict(list)
+        for phrase in sorted(self.phrases):
+            rarest = min(phrase, key=lambda w: (-self.idf[w], w))
+            self.postings[rarest].append((phrase.index(rarest), phrase))
+
+    def phrase_places(self, words: list[bytes]) -> dict[tuple[bytes, ...], list[int]]:
+        """Every position at which an indexed phrase stands in ``words``, in ascending order."""
+        places: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
+        for word in self.postings.keys() & set(words):
+            for here in phrase_starts(words, [word]):
+                for position, phrase in self.postings[word]:
+                    start = here - position
+                    if start >= 0 and tuple(words[start : start + len(phrase)]) == phrase:
+                        places[phrase].append(start)
+        return places
+
+    def find(self, words: list[bytes], places: dict[tuple[bytes, ...], list[int]]) -> list[tuple[str, int, float]]:
+        """``(label, first word, share)`` of each template found in ``words``, given the places of
+        phrases there: ``share`` is the IDF-weighted part of the template that stands at its
+        relative position."""
         found = []
-        for k in candidates:
-            template = self.words[k]
-            rare = sorted(set(template) & shared, key=lambda w: (-self.idf[w], w))[: self.rare_words]
-            votes: dict[int, set[bytes]] = defaultdict(set)
-            for word in rare:
-                for there in self.postings[word][k]:
-                    for here in places[word]:
-                        votes[here - there].add(word)
-            need = min(2, len(rare))
-            for phrase in self.phrases[k]:
-                key = tuple(phrase)
-                if key not in phrase_places:
-                    phrase_places[key] = phrase_starts(words, phrase)
-            anchors = {
-                here - there
-                for phrase in self.phrases[k]
-                for there in phrase_starts(template, phrase) or [0]
-                for here in phrase_places[tuple(phrase)]
-            }
+        for label, template, needed, offsets in zip((t.label for t in self.templates), self.words, self.needed, self.offsets):
+            if not all(phrase in places for phrase in needed):
+                continue
             best = None
-            for start in sorted(anchors | votes.keys()):
-                agreeing = set().union(*(votes.get(start + d, set()) for d in range(self.slack + 1)))
-                if start not in anchors and len(agreeing) < need:
-                    continue
+            for start in sorted({here - there for phrase, there in offsets for here in places[phrase]}):
                 first, last = start - self.slack, start + len(template) + 2 * self.slack
-                for phrase in self.phrases[k]:
-                    if not any(first <= p <= last - len(phrase) for p in phrase_places[tuple(phrase)]):
-                        break
-                else:
+                if all(_any_between(places[phrase], first, last - len(phrase)) for phrase in needed):
                     hit = sum(self.idf[w] for i, w in enumerate(template) if 0 <= start + i < len(words) and words[start + i] == w)
-                    share = hit / sum(self.idf[w] for w in template)
+                    share = min(hit / sum(self.idf[w] for w in template), 1.0)
                     if best is None or share > best[2]:
-                        best = (self.templates[k].label, max(start, 0), min(share, 1.0))
+                        best = (label, max(start, 0), share)
             if best:
                 found.append(best)
         return found
 
 
+def _any_between(places: list[int], first: int, last: int) -> bool:
+    """Whether one of the ascending ``places`` lies from ``first`` to ``last``."""
+    at = bisect_left(places, first)
+    return at < len(places) and places[at] <= last
+
+
 def word_frequency(docs: DataFrame, vocabulary: frozenset[bytes]) -> tuple[dict[bytes, int], int]:
     """Over all of ``docs``: how many texts hold each word of ``vocabulary``, and the number
     of texts. The result has at most one entry for each word of the templates."""
@@ -173,10 +166,11 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     the smallest and largest word position at which one starts (null: none). ``labels``
     joins the base labels and those of the templates found; ``notices`` lists the
     templates with their first word and share, ``score`` is the largest share (0: none).
-    A null text has no words; other columns are ignored.
+    A null text has no words, texts of any length are read whole, an empty table gives an empty
+    result and repeated rows a row each; other columns are ignored.
     """
-    frequency, n_docs = word_frequency(docs, TemplateIndex(templates, {}, 0).vocabulary)
-    phrases = [(words_of(p), label) for p, label in base_phrases.items()]
+    frequency, n_docs = word_frequency(docs, TemplateIndex(templates, {}, 0, tuple(base_phrases)).vocabulary)
+    phrases = [(tuple(words_of(p)), label) for p, label in base_phrases.items()]
     notice = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("share", pa.float64())])
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
@@ -184,15 +178,16 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = TemplateIndex(templates, frequency, n_docs)
+        index = TemplateIndex(templates, frequency, n_docs, tuple(base_phrases))
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 words = words_of(text.as_py())
-                found = index.find(words)
+                places = index.phrase_places(words)
+                found = index.find(words, places)
                 starts, labels = [], set()
                 for phrase, label in phrases:
-                    at = phrase_starts(words, phrase)
+                    at = places.get(phrase, [])
                     starts += at
                     labels |= {label} if at else set()
                 rows.append((
