@@ -34,7 +34,7 @@ def merge_headers(stored: Column, update: Column) -> Column:
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """One row for each capture with status 304: ``capture_id, resource, fetched_at, response_id,
+    """One row for each row with status 304: ``capture_id, resource, fetched_at, response_id,
     outcome, headers``.
 
     ``captures`` has ``capture_id`` (unique), ``url``, ``fetched_at``, ``status`` and ``headers``
@@ -42,7 +42,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     fetched earlier; of several at the same time the largest id counts. ``outcome`` is
     ``resolved``, ``unchecked`` (no validator to compare, taken as resolved),
     ``validator_mismatch`` or ``no_response``; ``headers`` is null for the last two. Captures
-    without URL or time have no response. Other columns are ignored.
+    whose URL is null or has no host, or without time, have no response. Repeated rows of a capture
+    give a row each. An empty table gives an empty result; other columns are ignored.
 
     A busy URL is not gathered in one task: the search runs within each hour of a resource, and
     only the last response of each hour is carried on to later hours.
@@ -50,20 +51,27 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     slim = captures.where("status IN (200, 304)").select(
         "capture_id", urls.canonical(F.col("url")).alias("resource"), "fetched_at", "status", lower_names(F.col("headers")).alias("headers")
     )
-    dated = slim.where("resource IS NOT NULL AND fetched_at IS NOT NULL").withColumn("hour", F.date_trunc("hour", "fetched_at"))
+    is_dated = F.col("resource").isNotNull() & F.col("fetched_at").isNotNull()
     response = F.when(F.col("status") == 200, F.struct("fetched_at", "capture_id"))
-    points = dated.select("capture_id", "resource", "fetched_at", "hour", "status", response.alias("response"))
+    # A full response's headers are looked up at the end, for the responses that are found.
+    points = slim.where(is_dated).withColumn("hour", F.date_trunc("hour", "fetched_at")).withColumn("response", response)
+    points = points.withColumn("headers", F.when(F.col("status") == 304, F.col("headers")))
 
     # Every row of an earlier instant in the same hour, then the hours before.
     earlier = Window.partitionBy("resource", "hour").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
     hours = points.groupBy("resource", "hour").agg(F.max("response").alias("last"))
     before = Window.partitionBy("resource").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.select("resource", "hour", F.last("last", ignorenulls=True).over(before).alias("carried"))
-    found = points.withColumn("near", F.max("response").over(earlier)).where("status = 304")
-    found = found.join(hours, ["resource", "hour"]).select("capture_id", F.coalesce("near.capture_id", "carried.capture_id").alias("response_id"))
+    found = points.withColumn("near", F.max("response").over(earlier)).where("status = 304").join(hours, ["resource", "hour"])
+    columns = ["capture_id", "resource", "fetched_at", "headers"]
+    found = found.select(*columns, F.coalesce("near.capture_id", "carried.capture_id").alias("response_id"), F.coalesce("near.fetched_at", "carried.fetched_at").alias("response_at"))
+    undated = slim.where((F.col("status") == 304) & ~is_dated)
+    found = found.unionByName(undated.select(*columns), allowMissingColumns=True)
 
-    stored = slim.where("status = 200").select(F.col("capture_id").alias("response_id"), F.col("headers").alias("stored"))
-    revisits = slim.where("status = 304").join(found, "capture_id", "left").join(stored, "response_id", "left")
+    # One row for each response, also where its row is repeated.
+    stored = slim.where("status = 200").groupBy(F.col("capture_id").alias("response_id"), F.col("fetched_at").alias("response_at"))
+    stored = stored.agg(F.min_by("headers", F.to_json("headers")).alias("stored"))
+    revisits = found.join(stored, ["response_id", "response_at"], "left")
     tag = lambda headers: F.regexp_replace(headers["etag"], r"^\s*W/", "")
     new, old = F.col("headers"), F.col("stored")
     same = F.when(tag(new).isNotNull(), F.coalesce(tag(new) == tag(old), F.lit(False))).when(

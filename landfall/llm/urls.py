@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AUTHORITY = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+AUTHORITY = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)"
 
 
 def host(url: Column) -> Column:
@@ -20,8 +20,11 @@ def path(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """One form for URLs that name the same resource: without scheme, user, default port,
-    fragment and trailing ``?``, the host in lower case."""
-    port = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?[^/?#:]*:(\d+)", 1)
+    """One form for URLs that name the same resource: without user, scheme, the port that is the
+    scheme's default, fragment and trailing ``?``, the host in lower case. Null where there is no host."""
+    scheme = F.lower(F.regexp_extract(url, r"^\s*([A-Za-z][A-Za-z0-9+.\-]*)://", 1))
+    port = F.regexp_extract(url, AUTHORITY + r":0*(\d+)", 2)
+    usual = (port == "") | ((port == "80") & scheme.isin("http", "")) | ((port == "443") & (scheme == "https"))
     query = F.regexp_extract(url, r"^[^?#]*(\?[^#]+)", 1)
-    return F.concat(host(url), F.when(port.isin("", "80", "443"), "").otherwise(F.concat(F.lit(":"), port)), path(url), F.rtrim(query))
+    name = F.concat(host(url), F.when(usual, "").otherwise(F.concat(F.lit(":"), port)), path(url), F.rtrim(query))
+    return F.when(host(url) != "", name)
