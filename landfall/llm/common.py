@@ -56,7 +56,8 @@ def add_text_result(
             values = pa.array([value_of(t.as_py() or b"") for t in batch.column(batch.num_columns - 1)], arrow)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], values], names=[*names, into])
 
-    return df.select(*passed.columns, F.col("text").cast("binary").alias("_text_bytes")).mapInArrow(work, passed.schema.add(into, kind))
+    # By number, since Python functions take no columns with a dot in their name.
+    return df.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(names)], F.col("text").cast("binary").alias("_text_bytes")).mapInArrow(work, passed.schema.add(into, kind))
 
 
 def map_groups(df: DataFrame, by: str, work: Callable[[pa.Table, np.ndarray], pa.RecordBatch | None], schema: str,

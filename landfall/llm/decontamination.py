@@ -165,8 +165,9 @@ def match_benchmark(
         def prepare(shared=shared):
             return BenchmarkIndex(shared.value, min_match, threshold).search
 
-        found = add_text_result(found, "_found", ArrayType(MATCH), prepare, keep_text=True)
-        found = found.select(*[F.col(f"`{c}`") for c in others], F.concat(into, "_found").alias(into))
+        more = "_".join(["more", *docs.columns])  # no column has this name
+        found = add_text_result(found, more, ArrayType(MATCH), prepare, keep_text=True)
+        found = found.select(*[F.col(f"`{c}`") for c in others], F.concat(f"`{into}`", f"`{more}`").alias(into))
     return found
 
 

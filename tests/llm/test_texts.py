@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
-from landfall.llm import decontamination, jaccard_join, licenses, mixing, revisits, rules, shards, token_store, url_lists
+from landfall.llm import decontamination, jaccard_join, licenses, mixing, ordinal, revisits, rules, shards, token_store, url_lists
 
 DOCS = "doc_id long, text string, lang string, shard string"
 
@@ -147,26 +147,103 @@ def test_mixture_without_documents_of_a_domain(spark, empty):
     rows = mixing.mixture(docs, labels, {"clean": 0.97, "poor": 0.02, "toxic": 0.01}).collect()
     main = "poor" if empty == "clean" else "clean"
     used = [r.copies for r in rows if names[r.doc_id] == main]
-    assert sum(c > 0 for c in used) >= 0.9 * len(used) and max(used) <= 2
+    assert sum(c > 0 for c in used) >= 0.9 * len(used) and max(used) <= 2 and sum(rows[0].shares) == pytest.approx(1)
 
 
-def test_mixture_with_few_documents_of_a_domain(spark):
-    docs, labels, names = _domain_docs(spark, {"clean": 1200, "poor": 2, "toxic": 80})
-    rows = mixing.mixture(docs, labels, {"clean": 0.9, "poor": 0.09, "toxic": 0.01}).collect()
-    assert sum(r.copies > 0 for r in rows if names[r.doc_id] != "toxic") >= 0.9 * 1202 and max(r.copies for r in rows) <= 2
+@pytest.mark.parametrize("wanted, reached", [(0.06, 0.06), (0.3, None)])
+def test_scarce_domain_is_repeated_up_to_the_limit(spark, wanted, reached):
+    docs, labels, names = _domain_docs(spark, {"clean": 1200, "poor": 40, "toxic": 80})
+    rows = mixing.mixture(docs, labels, {"clean": 0.99 - wanted, "poor": wanted, "toxic": 0.01}, most_repeats=3.0).collect()
+    rates = {name: np.mean([r.rate for r in rows if names[r.doc_id] == name]) for name in ("clean", "poor")}
+    assert 0.9 < rates["clean"] < 1.1 and max(r.rate for r in rows) <= 3.0
+    if reached:
+        assert rows[0].shares[1] == pytest.approx(reached, rel=0.02)
+    else:
+        assert rates["poor"] > 2.8 and 0.07 < rows[0].shares[1] < 0.12
 
 
 def test_copies_meet_the_target_shares(spark):
     docs, labels, _ = _domain_docs(spark, {"clean": 3000, "poor": 1000, "toxic": 1000})
-    rows = mixing.mixture(docs, labels, {"clean": 0.9, "poor": 0.06, "toxic": 0.04}).collect()
+    want = [0.9, 0.06, 0.04]
+    rows = mixing.mixture(docs, labels, dict(zip(("clean", "poor", "toxic"), want))).collect()
+    assert rows[0].shares == pytest.approx(want, rel=0.02)
+    rated = sum(r.rate * r.n_tokens * np.array(r.posterior) for r in rows)
+    assert rated / rated.sum() == pytest.approx(rows[0].shares, abs=1e-6)
     tokens = sum(r.copies * r.n_tokens * np.array(r.posterior) for r in rows)
-    assert tokens / tokens.sum() == pytest.approx([0.9, 0.06, 0.04], abs=0.012)
+    assert tokens / tokens.sum() == pytest.approx(want, abs=0.012)
+
+
+def test_licenses_equal_a_plain_search(spark):
+    """Made-up texts of template words and whole phrases in any order."""
+    rng, slack = random.Random(6), 5
+    templates = licenses.TEMPLATES
+    pool = [w for t in templates for w in licenses.words_of(t.text)]
+    phrases = [p for t in templates for p in t.phrases]
+    texts = [None, "", *(t.text for t in templates)]
+    for _ in range(300):
+        parts = [rng.choice([rng.choice(phrases), rng.choice(templates).text, *[rng.choice(pool).decode() for _ in range(12)]]) for _ in range(rng.randrange(1, 40))]
+        texts.append(" ".join(parts))
+
+    def starts(words, phrase):
+        return [i for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
+
+    def label_found(words, t):
+        template, needed = licenses.words_of(t.text), [licenses.words_of(p) for p in t.phrases]
+        begins = {i - j for p in needed for j in starts(template, p) for i in starts(words, p)}
+        return any(all(any(b - slack <= i <= b + len(template) + 2 * slack - len(p) for i in starts(words, p)) for p in needed) for b in begins)
+
+    base = {p: label for p, label in licenses.BASE_PHRASES.items()}
+    for r in licenses.scan_licenses(_docs(spark, texts)).collect():
+        words = licenses.words_of(texts[r.doc_id])
+        at = {label: starts(words, licenses.words_of(p)) for p, label in base.items()}
+        every = sorted(i for places in at.values() for i in places)
+        labels = {k for k, v in at.items() if v} | {t.label for t in templates if label_found(words, t)}
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(every), every[0] if every else None, every[-1] if every else None)
+        assert r.labels == ",".join(sorted(labels)) and 0 <= r.score <= 1
+
+
+def test_revisits_equal_a_plain_search(spark):
+    """Made-up histories with repeated rows, ports, URLs without host and equal times."""
+    rng = random.Random(8)
+    resource = {"http://a.com/": 0, "https://A.com:443/#x": 0, "http://a.com:80": 0, "http://a.com:443/": 1, "http://u@a.com:8080/": 2, "//a.com:8080/": 2, "http://[::1]/": 3, "http://[::2]/": 4, "foo": None, "mailto:x": None, None: None}
+    rows = []
+    for k in range(300):
+        at = rng.choice([None, *[f"2024-01-0{rng.randrange(1, 4)} 0{rng.randrange(3)}:{rng.randrange(3)}0:00"] * 9])
+        rows += [(k, rng.choice(list(resource)), at, rng.choice([200, 304, 304, 404]), {"ETag": rng.choice("xy")})] * rng.choice([1, 1, 2])
+    crawl = spark.createDataFrame(rows, "capture_id long, url string, t string, status int, headers map<string,string>").selectExpr("capture_id", "url", "cast(t as timestamp) fetched_at", "status", "headers", "1 as `a.b`")
+    want = []
+    for k, url, at, status, headers in rows:
+        if status == 304:
+            full = [(t, i, h["ETag"]) for i, u, t, s, h in rows if s == 200 and at and t and t < at and resource[u] is not None and resource[u] == resource[url]]
+            response = max(full, default=None)
+            want.append((k, response and response[1], "no_response" if not full else "resolved" if response[2] == headers["ETag"] else "validator_mismatch"))
+    got = [(r.capture_id, r.response_id, r.outcome) for r in revisits.resolve_revisits(crawl).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and any(w[2] == "resolved" for w in want)
+    assert revisits.resolve_revisits(crawl.limit(0)).count() == 0
+
+
+def test_odd_columns_and_empty_tables(spark):
+    """Extra columns with dots or the operators' own names, and tables without rows."""
+    docs = _docs(spark, ["one two three four five six", None, ""]).selectExpr("*", "1 as `a.b`", "2 as rate", "3 as mix", "4 as _found", "5 as copies")
+    labels = spark.createDataFrame([(0, "clean", 1)], "doc_id long, domain string, grade int")
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    for rows in (docs, docs.limit(0)):
+        n = rows.count()
+        found = decontamination.match_benchmark(rows, items)
+        assert found.count() == n and {"a.b", "_found", "rate"} <= set(found.columns)
+        kept = decontamination.remove_contaminated(rows, items)
+        assert kept.columns == docs.columns and kept.count() == max(n - 1, 0)
+        mixed = mixing.mixture(rows, labels, {"clean": 0.9, "poor": 0.1})
+        assert mixed.count() == n and len(set(mixed.columns)) == len(mixed.columns)
+        assert mixing.mix_documents(rows, labels, {"clean": 0.9, "poor": 0.1}).columns == docs.columns
+        assert ordinal.grade_texts(rows, labels.select("doc_id", "grade")).count() == n
+        assert licenses.scan_licenses(rows).count() == n
 
 
 def test_license_phrase_far_from_rarer_words():
     index = licenses.TemplateIndex(licenses.TEMPLATES, {b"public": 90, b"license": 90, b"the": 99, b"of": 99, b"to": 99, b"v": 99, b"2": 99, b"0": 99}, 100)
-    text = "the subject " + "filler " * 50 + "under the Mozilla Public License " + "filler " * 50 + "terms"
-    assert [(label, share > 0) for label, _, share in index.find(licenses.words_of(text))] == [("mpl", True)]
+    words = licenses.words_of("the subject " + "filler " * 50 + "under the Mozilla Public License " + "filler " * 50 + "terms")
+    assert [(label, share > 0) for label, _, share in index.find(words, index.phrase_places(words))] == [("mpl", True)]
 
 
 def test_list_entries_for_single_pages(spark):
