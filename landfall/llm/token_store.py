@@ -113,7 +113,7 @@ class _Pieces(dict):
     cut there and each word encoded once. The first ``most`` words are remembered, which
     keeps the common ones."""
 
-    def __init__(self, tokenizer, prefix: str, bare: _Pieces | None = None, most: int = 400_000):
+    def __init__(self, tokenizer, prefix: str, bare: _Pieces | None = None, most: int = 1_000_000):
         self.tokenizer, self.prefix, self.bare, self.most = tokenizer, prefix, self if bare is None else bare, most
         self.line_break = self._encode("\n")
 
@@ -134,7 +134,8 @@ class _Pieces(dict):
         return ids
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
