@@ -109,6 +109,13 @@ def test_values_a_a_b_a_give_three_versions(spark):
     assert _versions(history.replay_batches(rows, "unique_action_code", MODEL)) == [("A", 1, 3), ("A", 4, None), ("B", 3, 4)]
 
 
+def test_a_row_landed_twice_gives_one_version(spark):
+    # Made-up extracts; every row is landed twice.
+    rows = _extracts(spark, [("k", 1, "A", "s1", "f1"), ("k", 2, "B", "s2", "f2")])
+    for replay in (history.replay_extracts, history.replay_batches):
+        assert _versions(replay(rows.unionByName(rows), "unique_action_code", MODEL)) == [("A", 1, 2), ("B", 2, None)]
+
+
 def test_two_extracts_in_one_batch_give_only_the_later(spark):
     # Made-up extracts: days 3 and 4 arrive in the same load batch.
     rows = _extracts(spark, [("k", 1, "A", "s1", "f1"), ("k", 2, "A", "s2", "f2"), ("k", 3, "B", "s3", "f3"), ("k", 4, "A", "s3", "f4")])
