@@ -50,7 +50,7 @@ from landfall.schemas import (
 )
 from landfall.session import run_dir
 from landfall.sources import archives, delimited, large_files, workbooks
-from landfall.storage import Warehouse
+from landfall.storage import Warehouse, write_once
 from landfall.tables import table
 
 LANDING_ROOT = "landing/"
@@ -69,31 +69,23 @@ def _with_rejects(rows: DataFrame, rejects: DataFrame, columns) -> DataFrame:
     return data.unionByName(marks)
 
 
-def _write_once(df: DataFrame) -> DataFrame:
-    """Write what was read from the files of a run, and read it back: rows and failures are then
-    taken from it without opening a file twice."""
-    path = run_dir(df.sparkSession, "opened")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _first_per_key(rows: DataFrame, key) -> DataFrame:
     w = Window.partitionBy("file_name", *key).orderBy("source_line")
     return rows.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
 
 
 def parse_readership_csv(files: DataFrame) -> DataFrame:
-    rows, rejects = rd.read_readership_csv(files, keep=_write_once)
+    rows, rejects = rd.read_readership_csv(files, keep=write_once)
     return _with_rejects(rows, rejects, READERSHIP_CSV_COLUMNS)
 
 
 def parse_segment_csv(files: DataFrame) -> DataFrame:
-    rows, rejects = rd.read_readership_csv(files, SEGMENT_CSV_COLUMNS, keep=_write_once)
+    rows, rejects = rd.read_readership_csv(files, SEGMENT_CSV_COLUMNS, keep=write_once)
     return _with_rejects(rows, rejects, SEGMENT_CSV_COLUMNS)
 
 
 def parse_zip_views(files: DataFrame) -> DataFrame:
-    lines, rejects = archives.scan_pipe_lines(files, keep=_write_once)
+    lines, rejects = archives.scan_pipe_lines(files, keep=write_once)
     empty = lines.groupBy("file_name").count().select("file_name")
     no_rows = files.select("file_name").join(empty, "file_name", "left_anti").join(rejects, "file_name", "left_anti")
     rejects = rejects.unionByName(no_rows.select("file_name", F.lit("empty").alias("reason")))
@@ -102,7 +94,7 @@ def parse_zip_views(files: DataFrame) -> DataFrame:
 
 def _workbook_parser(locate: Callable[[DataFrame], DataFrame], columns, bind: Callable[[DataFrame], DataFrame]):
     def parse(files: DataFrame) -> DataFrame:
-        grid, unreadable = workbooks.scan_grid(files, keep=_write_once)
+        grid, unreadable = workbooks.scan_grid(files, keep=write_once)
         located = locate(grid)
         found = located.where(F.col("header_row").isNotNull()).select("file_name").distinct()
         no_header = (
@@ -119,21 +111,31 @@ def _workbook_parser(locate: Callable[[DataFrame], DataFrame], columns, bind: Ca
 def _extract_parser(columns, key, quoted: bool):
     def parse(files: DataFrame) -> DataFrame:
         rows, rejects = delimited.read_header_csv(
-            files, columns, sep=";", quoted=quoted, receivables_names=True, fail_long=True, keep=_write_once
+            files, columns, sep=";", quoted=quoted, receivables_names=True, fail_long=True, keep=write_once
         )
         return _with_rejects(_first_per_key(rows.select("file_name", "source_line", *columns), key), rejects, columns)
 
     return parse
 
 
-def _large_extract_parser(columns, key):
+def _large_extract_parser(columns, key, quoted: bool):
     def parse(spark: SparkSession, location: str, name: str) -> DataFrame:
-        rows, rejects = large_files.read_large_unquoted(spark, location, name, columns)
+        if quoted:
+            rows, rejects = large_files.read_large_quoted(spark, location, name, columns, sep=";", receivables_names=True, fail_long=True)
+        else:
+            rows, rejects = large_files.read_large_unquoted(spark, location, name, columns)
         return _with_rejects(_first_per_key(rows, key), rejects, columns)
 
     return parse
 
 
+def _large_csv_parser(columns):
+    def parse(spark: SparkSession, location: str, name: str) -> DataFrame:
+        return _with_rejects(*large_files.read_large_quoted(spark, location, name, columns), columns)
+
+    return parse
+
+
 @dataclass(frozen=True)
 class Feed:
     """One delivery feed: where its files land and how a run loads them."""
@@ -161,6 +163,7 @@ FEEDS: dict[str, Feed] = {
     "readership_csv": Feed(
         "readership_csv", "inbox/readership/", "read_events_raw", READERSHIP_CSV_COLUMNS, parse_readership_csv,
         name_rule=lambda n: n.contains("readership"), base_table="read_events_raw", **_lookback("readership_csv"),
+        parse_large=_large_csv_parser(READERSHIP_CSV_COLUMNS),
     ),
     "readership_zip": Feed("readership_zip", "inbox/views/", "doc_views_raw", ZIP_VIEW_COLUMNS, parse_zip_views, **_lookback("readership_zip")),
     "readership_xlsx_banner": Feed(
@@ -174,22 +177,25 @@ FEEDS: dict[str, Feed] = {
     "readership_csv_segment": Feed(
         "readership_csv_segment", "EquityResearchData/", "account_stats_raw", SEGMENT_CSV_COLUMNS, parse_segment_csv,
         name_rule=lambda n: ~month_or_excluded_name(n), **_lookback("readership_csv_segment"),
+        parse_large=_large_csv_parser(SEGMENT_CSV_COLUMNS),
     ),
     "transaction": Feed(
         "transaction", "extracts/", "transaction_extract_raw", TRANSACTION_COLUMNS,
         _extract_parser(TRANSACTION_COLUMNS, ("extraction_date", "item_technical_number"), quoted=False),
         route="Transaction", base_table="transaction_extract_raw", **_lookback("transaction"),
-        parse_large=_large_extract_parser(TRANSACTION_COLUMNS, ("extraction_date", "item_technical_number")),
+        parse_large=_large_extract_parser(TRANSACTION_COLUMNS, ("extraction_date", "item_technical_number"), quoted=False),
     ),
     "actions": Feed(
         "actions", "extracts/", "action_extract_raw", ACTION_COLUMNS,
         _extract_parser(ACTION_COLUMNS, ("extraction_date", "unique_action_code"), quoted=True),
         route="Actions", base_table="action_extract_raw", **_lookback("actions"),
+        parse_large=_large_extract_parser(ACTION_COLUMNS, ("extraction_date", "unique_action_code"), quoted=True),
     ),
     "kpi": Feed(
         "kpi", "extracts/", "kpi_extract_raw", KPI_COLUMNS,
         _extract_parser(KPI_COLUMNS, ("extraction_date", "technical_company_number"), quoted=True),
         route="KPI", base_table="kpi_extract_raw", **_lookback("kpi"),
+        parse_large=_large_extract_parser(KPI_COLUMNS, ("extraction_date", "technical_company_number"), quoted=True),
     ),
 }
 

@@ -18,6 +18,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.session import run_dir
+
+
+def write_once(df: DataFrame, name: str = "opened") -> DataFrame:
+    """Write an intermediate result to a new table in the shared folder and read it back, so that
+    steps which use it several times do not open its files again."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 class Warehouse:
     """A folder of raw tables, ledgers and versioned tables, on a file system every

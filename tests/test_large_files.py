@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 from landfall.plans.ingest import FEEDS, contents_from_folder, load_archive, run_feed
 from landfall.session import shared_dir
 from landfall.sources.delimited import read_header_csv
-from landfall.sources.large_files import read_large_unquoted
+from landfall.sources.large_files import read_large_quoted, read_large_unquoted
 from landfall.storage import Warehouse
 
 COLUMNS = ["a", "b", "missing"]
@@ -51,6 +52,29 @@ def test_any_division_of_a_file_gives_the_rows_of_the_whole_file(spark, splits,
         assert got == want, parts
 
 
+def _quoted_text(seed):
+    """Records with made-up fields, many with quotes, separators and line breaks in odd places."""
+    rng = random.Random(seed)
+    pieces = ["x", '"', '""', ";", "\n", "\r\n", "é", "NA", " ", '";"', '"\n"', '"a\nb"', '"a;b\n\n"', "\n1;2\n", "\n3;4\n"]
+    return "A;B;C\n" + "".join(rng.choice(pieces) for _ in range(rng.choice([40, 400]))) + "x"
+
+
+@pytest.mark.parametrize("text", [
+    "\ufeff\"B\";\"A\nC\"\n" + "".join(f'{i};"v\n{i % 7}"\n' + "\r\n" * (i % 5 == 0) for i in range(200)),
+    "A;B\n1;2\n1;2;3\n3;4\n",
+    'A;B\n1;"never closed\n' + "2;3\n" * 50 + "end",
+    *map(_quoted_text, range(2)),
+])
+def test_quoted_line_breaks_are_read_right_in_any_division(spark, splits, text):
+    path = write(spark, text) + "/big.csv"
+    content = spark.createDataFrame([("big.csv", bytearray(text.encode()))], "file_name string, content binary")
+    fail_long = text.startswith("A;B\n1;2\n1;2;3")
+    want = [sorted(map(str, df.collect())) for df in read_header_csv(content, COLUMNS, ";", True, True, fail_long=fail_long)]
+    splits(len(text.encode()) // 9 + 1)
+    got = [sorted(map(str, df.collect())) for df in read_large_quoted(spark, path, "big.csv", COLUMNS, ";", True, fail_long)]
+    assert got == want
+
+
 def test_an_archive_is_landed_and_logged_once(spark, splits):
     text = "Extraction Date;Item Technical Number\n" + "".join(f"d{i // 90};k{i % 60}\n" for i in range(360))
     root, feed = write(spark, text), FEEDS["transaction"]
