@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -54,14 +55,23 @@ def file_manifest(files: DataFrame) -> DataFrame:
     return visible_files(files).select("path", "file_name", F.col("modified_at").alias("mtime"))
 
 
-def list_folder(spark, root: str) -> DataFrame:
+def list_folder(spark, root: str, since: dt.datetime | None = None) -> DataFrame:
     """A landing folder listed and read with Spark, in the shape of a delivered-files table.
 
     Columns ``file_id`` (a stable hash of the path), ``path, file_name, modified_at,
     size_bytes, content``; Spark's binary file source already skips hidden and
     ``_``-prefixed files, and reads ``content`` only where it is selected.
+
+    With ``since`` (UTC), files last modified before it are left out while the folder is listed, so
+    a long archive adds no rows to the plan. Pass a feed's cutoff; :func:`lookback_filter` then
+    decides about a file exactly at it.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if since is not None:
+        # The option keeps files after its instant only.
+        before = since - dt.timedelta(microseconds=1)
+        reader = reader.option("timeZone", "UTC").option("modifiedAfter", before.strftime("%Y-%m-%dT%H:%M:%S.%f"))
+    raw = reader.load(root)
     return raw.select(
         F.xxhash64("path").alias("file_id"),
         "path",

@@ -5,10 +5,13 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
+import tempfile
 
 import pytest
 from landfall.functions.timestamps import parse_ts_auto
-from landfall.operators.selection import lookback_filter
+from landfall.operators.selection import list_folder, lookback_filter
+from landfall.session import shared_dir
 from landfall.sources.delimited import split_fields, split_records
 from pyspark.sql import functions as F
 
@@ -32,3 +35,15 @@ def test_long_fractions_and_numbers(spark):
 def test_files_newer_than_the_run_are_kept(spark):
     files = spark.sql("SELECT timestamp'2024-07-02 00:00:00' AS modified_at")
     assert lookback_filter(files, F.lit("2024-07-01").cast("timestamp"), 7, True).count() == 1
+
+
+def test_a_listing_leaves_out_files_before_its_cutoff(spark):
+    root, cutoff = tempfile.mkdtemp(prefix="listing-", dir=shared_dir(spark)), dt.datetime(2024, 6, 24, tzinfo=dt.timezone.utc)
+    for name, seconds in (("old", -1), ("at_cutoff", 0), ("new", 1)):
+        with open(f"{root}/{name}.csv", "w") as file:
+            file.write("A\n")
+        os.utime(f"{root}/{name}.csv", (cutoff.timestamp() + seconds,) * 2)
+    names = lambda **limits: sorted(r.file_name for r in list_folder(spark, root, **limits).select("file_name").collect())
+    assert names() == ["at_cutoff.csv", "new.csv", "old.csv"]
+    assert names(since=cutoff) == ["at_cutoff.csv", "new.csv"]
+    assert names(since=cutoff + dt.timedelta(days=1)) == []
