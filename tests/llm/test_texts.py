@@ -253,3 +253,18 @@ def test_list_entries_for_single_pages(spark):
     free = ["http://bad.com/", "http://bad.com/x.htm", "http://bad.com/p?id=2", "http://bad.com/ads.html", "http://a.bad.com/ads"]
     captures = spark.createDataFrame([(u,) for u in blocked + free], "url string").selectExpr("url", "timestamp '2024-02-01' fetched_at")
     assert {r.url for r in url_lists.judge_captures(captures, changes).collect() if r.blocked} == set(blocked)
+
+
+def test_grades_rank_texts_that_were_not_rated(spark):
+    rng = random.Random(5)
+    pools = [[f"{name}{i}" for i in range(40)] for name in ("low", "middle", "high")]
+    shared = [f"word{i}" for i in range(200)]
+    grades = [i % 3 for i in range(360)]
+    texts = [" ".join(rng.choice(pools[g] if rng.random() < 0.3 else shared) for _ in range(60)) for g in grades]
+    ratings = spark.createDataFrame([(i, g) for i, g in enumerate(grades) if i < 240], "doc_id long, grade int")
+    held = [r for r in ordinal.grade_texts(_docs(spark, texts), ratings).collect() if r.doc_id >= 240]
+    assert len(held) == 120
+    right = [a.expected_grade < b.expected_grade for a in held for b in held if grades[a.doc_id] < grades[b.doc_id]]
+    assert np.mean(right) > 0.95
+    assert np.mean([r.selected == (grades[r.doc_id] == 2) for r in held]) > 0.9
+    assert all(0 <= r.tail_probability <= 1 and 0 <= r.expected_grade <= 2 for r in held)
