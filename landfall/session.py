@@ -48,12 +48,14 @@ _FALLBACK_KEY = "landfall.shared.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system that all executors reach. Where the
-    setting is unset (local runs and tests) a fresh temporary folder is created once per
-    session and recorded under a session key, so later calls agree.
+    On a cluster this must be a shared file system that all executors reach, and a session
+    without the setting is refused. In a local session without it a fresh temporary folder is
+    created once and recorded under a session key, so later calls agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_FALLBACK_KEY, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
         path = tempfile.mkdtemp(prefix="landfall-")
         spark.conf.set(_FALLBACK_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from landfall.functions.timestamps import parse_ts_auto
@@ -47,3 +48,10 @@ def test_a_listing_leaves_out_files_before_its_cutoff(spark):
     assert names() == ["at_cutoff.csv", "new.csv", "old.csv"]
     assert names(since=cutoff) == ["at_cutoff.csv", "new.csv"]
     assert names(since=cutoff + dt.timedelta(days=1)) == []
+
+
+def test_a_cluster_needs_a_shared_folder():
+    # A made-up session of a cluster without the setting.
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)
