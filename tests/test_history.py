@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -18,6 +19,11 @@ from landfall.plans import receivables as rc
 from landfall.tables import table
 from oracle import _norm
 
+# Queries that need whole histories.
+WHOLE_HISTORIES = {
+    "actions_history_backfill": lambda spark, folder: rc.action_backfill_history(table(spark, folder, "action_extract_raw")),
+}
+
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
 
 
@@ -159,3 +165,10 @@ def test_integrity_check_reports_broken_histories(spark):
     )
     got = sorted(tuple(r) for r in history.integrity_problems(df, "unique_action_code").collect())
     assert got == [("e", "empty_interval", 1), ("k", "overlap", 2), ("k", "several_open", 2), ("n", "null_start", 1), ("n", "updated_mismatch", 1)]
+
+
+@pytest.mark.parametrize("name", WHOLE_HISTORIES)
+def test_versions_are_not_gathered_on_the_driver(spark, data_root, name, capsys):
+    WHOLE_HISTORIES[name](spark, os.path.join(data_root, "sf0.01")).explain()
+    joins = re.findall(r"\w+Join \[[^\]]*_rk", capsys.readouterr().out)
+    assert joins and all(j.startswith("SortMergeJoin") for j in joins)
