@@ -22,6 +22,7 @@ from oracle import _norm
 # Queries that need whole histories.
 WHOLE_HISTORIES = {
     "actions_history_backfill": lambda spark, folder: rc.action_backfill_history(table(spark, folder, "action_extract_raw")),
+    "history_as_of": rc.history_as_of,
 }
 
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
