@@ -23,6 +23,7 @@ from oracle import _norm
 WHOLE_HISTORIES = {
     "actions_history_backfill": lambda spark, folder: rc.action_backfill_history(table(spark, folder, "action_extract_raw")),
     "history_as_of": rc.history_as_of,
+    "history_daily_changes": rc.history_daily_changes,
 }
 
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
