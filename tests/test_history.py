@@ -24,6 +24,7 @@ WHOLE_HISTORIES = {
     "actions_history_backfill": lambda spark, folder: rc.action_backfill_history(table(spark, folder, "action_extract_raw")),
     "history_as_of": rc.history_as_of,
     "history_daily_changes": rc.history_daily_changes,
+    "history_integrity_check": rc.history_integrity_check,
 }
 
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
