@@ -25,6 +25,7 @@ WHOLE_HISTORIES = {
     "history_as_of": rc.history_as_of,
     "history_daily_changes": rc.history_daily_changes,
     "history_integrity_check": rc.history_integrity_check,
+    "item_status_periods": rc.item_status_periods,
 }
 
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
