@@ -26,6 +26,7 @@ WHOLE_HISTORIES = {
     "history_daily_changes": rc.history_daily_changes,
     "history_integrity_check": rc.history_integrity_check,
     "item_status_periods": rc.item_status_periods,
+    "transactions_daily_job": lambda spark, folder: rc.transaction_batch_history(table(spark, folder, "transaction_extract_raw").where("batch_id IS NOT NULL")),
 }
 
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
