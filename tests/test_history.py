@@ -15,6 +15,7 @@ import brute
 from conftest import SCALES
 from landfall.functions.hashing import row_hash
 from landfall.operators import history
+from landfall.plans import publishing
 from landfall.plans import receivables as rc
 from landfall.tables import table
 from oracle import _norm
@@ -28,6 +29,7 @@ WHOLE_HISTORIES = {
     "item_status_periods": rc.item_status_periods,
     "transactions_daily_job": lambda spark, folder: rc.transaction_batch_history(table(spark, folder, "transaction_extract_raw").where("batch_id IS NOT NULL")),
     "transactions_history_backfill": lambda spark, folder: rc.transaction_backfill_history(table(spark, folder, "transaction_extract_raw")),
+    "publish_views_job": publishing.VIEWS["TRANSACTION_SNAPSHOT"],
 }
 
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
