@@ -30,6 +30,7 @@ WHOLE_HISTORIES = {
     "transactions_daily_job": lambda spark, folder: rc.transaction_batch_history(table(spark, folder, "transaction_extract_raw").where("batch_id IS NOT NULL")),
     "transactions_history_backfill": lambda spark, folder: rc.transaction_backfill_history(table(spark, folder, "transaction_extract_raw")),
     "publish_views_job": publishing.VIEWS["TRANSACTION_SNAPSHOT"],
+    "transactions_history": lambda spark, folder: rc.transaction_batch_history(table(spark, folder, "transaction_extract_raw")),
 }
 
 HCOLS = ["row_hash", "valid_from", "valid_to", "scd_id", "updated_at"]
