@@ -221,3 +221,18 @@ def test_workbook_without_a_header_label_is_rejected(spark):
     reasons = {r["file_name"]: r["_reason"] for r in parsed.where("_reason IS NOT NULL").collect()}
     assert reasons == {"bad.xlsx": "no_header", "junk.xlsx": "unreadable"}
     assert [r["refinitiv_doc_id"] for r in parsed.where("_reason IS NULL").collect()] == ["R1"]
+
+
+def test_wide_rows_stay_in_place_unless_their_key_repeats(spark, monkeypatch, capsys):
+    raw = spark.createDataFrame(
+        [("f", "b", 3, "d", "k"), ("f", "b", 2, "d", "k"), ("f", "b", 2, "d", "k"), ("f", "b", 4, None, "k"), ("f", "b", 5, None, "k"), ("f", "c", 3, "d", "k"), ("g", "b", 1, "d", None)],
+        "source_file string, batch_id string, source_line long, d string, k string",
+    )
+    want = [("f", "b", 2, "d", "k"), ("f", "b", 4, None, "k"), ("f", "c", 3, "d", "k"), ("g", "b", 1, "d", None)]
+    found = dedup.keep_first_of_wide(raw, ["d", "k"])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert plan.count("Exchange hashpartitioning") == 1 and "LeftSemi" in plan.split("Exchange hashpartitioning")[1]
+    monkeypatch.setattr(dedup, "MOST_REPEATED", 1)
+    assert sorted(map(tuple, dedup.keep_first_of_wide(raw, ["d", "k"]).collect()), key=str) == sorted(want, key=str)
