@@ -87,6 +87,22 @@ def test_reordered_passage_is_found(spark):
     assert found[0][0].coverage == 1.0 and len(found[0][0].tiles) == 2
 
 
+def test_texts_of_a_bucket_that_never_splits_are_all_compared(spark):
+    # Signatures agree wherever the trees look, and the two of a pair everywhere.
+    rng = np.random.default_rng(0)
+    rows = np.repeat(rng.integers(0, 2**32, (300, jaccard_join.POSITIONS), dtype=np.uint32), 2, axis=0)
+    paths, seen = jaccard_join._mix(np.arange(1, jaccard_join.trees_needed(0.7) + 1, dtype=np.uint64) * jaccard_join.MIX), set()
+    for _ in range(jaccard_join.DEPTH):
+        node, position = np.nonzero(jaccard_join.chosen(paths, 0.8))
+        paths = jaccard_join._mix(jaccard_join._mix(paths[node] + position.astype(np.uint64) * jaccard_join.MIX) + rows[0, position])
+        seen |= set(position.tolist())
+    assert len(paths) and len(seen) < 40
+    rows[:, sorted(seen)] = rows[0, sorted(seen)]
+    texts = spark.createDataFrame([(k, row.astype("<u4").tobytes()) for k, row in enumerate(rows)], "key long, signature binary").cache()
+    links = {frozenset(r) for r in jaccard_join.propose_links(texts, 0.8, 0.7).collect()}
+    assert links == {frozenset((k, k + 1)) for k in range(0, 600, 2)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", "two words", "two words"]
