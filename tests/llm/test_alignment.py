@@ -59,3 +59,21 @@ def test_alignment_equals_all_pairs(spark, monkeypatch):
     assert got[8][:2] == (0, 0) and got[7][0] > 5
     assert alignment.align_tokenizers(docs.limit(0), *files).collect() == []
     assert alignment.align_tokenizers(docs.where("text IS NULL").selectExpr("cast(null as bigint) doc_id", "text"), *files).collect()[0].n_links == 0
+
+
+def test_a_task_weighs_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "PIECE_BYTES", 20)
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 20)
+    sizes = spark.sparkContext.accumulator(0)
+    weigh = alignment._weigh
+
+    def counted(batches):
+        held = list(batches)
+        sizes.add(sum(b.num_rows for b in held) ** 2)
+        return weigh(iter(held))
+
+    monkeypatch.setattr(alignment, "_weigh", counted)
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = spark.createDataFrame([(i, f"some words and number {i}") for i in range(200)], "doc_id long, text string").coalesce(1)
+    assert alignment.align_tokenizers(docs, *files).count() == 200
+    assert sizes.value < 200 * 4 * alignment.BLOCKS  # 40,000 for all blocks in one task
