@@ -23,6 +23,7 @@ from oracle import _norm
 # Queries that need whole histories.
 WHOLE_HISTORIES = {
     "actions_history_backfill": lambda spark, folder: rc.action_backfill_history(table(spark, folder, "action_extract_raw")),
+    "detect_changes": rc.detect_changes,
     "history_as_of": rc.history_as_of,
     "history_daily_changes": rc.history_daily_changes,
     "history_integrity_check": rc.history_integrity_check,
