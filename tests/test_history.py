@@ -17,6 +17,7 @@ from landfall.functions.hashing import row_hash
 from landfall.operators import history
 from landfall.plans import publishing
 from landfall.plans import receivables as rc
+from landfall.storage import write_once
 from landfall.tables import table
 from oracle import _norm
 
@@ -182,3 +183,10 @@ def test_versions_are_not_gathered_on_the_driver(spark, data_root, name, capsys)
     WHOLE_HISTORIES[name](spark, os.path.join(data_root, "sf0.01")).explain()
     joins = re.findall(r"\w+Join \[[^\]]*_rk", capsys.readouterr().out)
     assert joins and all(j.startswith("SortMergeJoin") for j in joins)
+
+
+def test_histories_can_be_compared_as_sets_of_rows(spark, data_root):
+    raw = table(spark, os.path.join(data_root, "sf0.01"), "action_extract_raw")
+    rebuilt = rc.action_batch_history(raw)
+    kept = write_once(rebuilt)
+    assert rebuilt.exceptAll(kept).count() == 0 and kept.exceptAll(rebuilt).count() == 0
