@@ -103,6 +103,19 @@ def test_texts_of_a_bucket_that_never_splits_are_all_compared(spark):
     assert links == {frozenset((k, k + 1)) for k in range(0, 600, 2)}
 
 
+def test_near_copies_of_one_text_are_linked_to_few_others(spark):
+    # Each text differs from the common one in two places of its signature.
+    rng = np.random.default_rng(1)
+    rows = np.tile(rng.integers(0, 2**32, jaccard_join.POSITIONS, dtype=np.uint32), (600, 1))
+    for row in rows:
+        row[rng.integers(0, jaccard_join.POSITIONS, 2)] = rng.integers(0, 2**32, 2, dtype=np.uint32)
+    keys = rng.permutation(600).tolist()
+    texts = spark.createDataFrame([(k, row.astype("<u4").tobytes()) for k, row in zip(keys, rows)], "key long, signature binary").cache()
+    links = {frozenset(r) for r in jaccard_join.propose_links(texts, 0.8, 0.99).collect()}
+    assert set().union(*links) == set(keys)
+    assert len(links) < 6 * len(keys)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", "two words", "two words"]
