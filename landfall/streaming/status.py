@@ -1,7 +1,8 @@
 """News of status changes, from a stream of landed open-item rows.
 
 For each item the state store keeps its newest row, the load batch that was applied last and the
-status before that batch. Load batches must arrive one after another, as loads append them, but
+status before that batch. Items are kept in a fixed number of groups, since calling Python costs far more
+than applying a row. Load batches must arrive one after another, as loads append them, but
 a batch may be spread over micro-batches: what it did to an item is then reported again once more of it
 is known, and readers take the last report. So the result does not depend on how the stream is divided,
 and a replayed micro-batch changes nothing.
@@ -25,44 +26,52 @@ from landfall.streaming import start_stream
 REPORTS = "item_status_reports"
 # What decides which row of an item is the newest, in this order.
 RANKING = ("extracted", "last_updated_datetime", "source_file", "before_line")
-STATE = "batch_id string, known boolean, status_before string, reported boolean, extracted bigint, last_updated_datetime string, source_file string, before_line bigint, status_code string"
+# Groups of items: each is one entry of the state store. A checkpoint is bound to their number.
+GROUPS = 4096
+STATE = f"items array<struct<{TRANSACTION_KEY} string, batch_id string, known boolean, status_before string, reported boolean, extracted bigint, last_updated_datetime string, source_file string, before_line bigint, status_code string>>"
 REPORT = f"{TRANSACTION_KEY} string, batch_id string, previous_status_code string, status_code string, changed boolean, extracted bigint, last_updated_datetime string, source_file string, before_line bigint"
 
 
-def _report(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply new rows of one item, load batch by load batch."""
-    tops: dict[str, tuple] = {}
-    begun: dict[str, str] = {}
+def _report(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply new rows of a group of items, for each item load batch by load batch."""
+    tops: dict[str, dict[str, tuple]] = {}
+    begun: dict[tuple[str, str], str] = {}
     for frame in frames:
-        status = frame["status_code"].astype(object).where(frame["status_code"].notna(), None)
-        for batch, code, *ranking in zip(frame["batch_id"], status, *(frame[c].tolist() for c in RANKING)):
-            begun[batch] = min(begun.get(batch, ranking[1]), ranking[1])
-            if batch not in tops or ranking > tops[batch][0]:
-                tops[batch] = (ranking, code)
-    last, known, before, reported, *newest, status = state.get if state.exists else (None, False, None, False, None, None, None, None, None)
+        batches, codes = (frame[c].astype(object).where(frame[c].notna(), None) for c in ("batch_id", "status_code"))
+        for item, batch, code, *ranking in zip(frame[TRANSACTION_KEY], batches, codes, *(frame[c].tolist() for c in RANKING)):
+            begun[item, batch] = min(begun.get((item, batch), ranking[1]), ranking[1])
+            best = tops.setdefault(item, {})
+            if batch not in best or ranking > best[batch][0]:
+                best[batch] = (ranking, code)
+    items = {item: kept for item, *kept in state.get[0]} if state.exists else {}
     found = []
-    for batch in sorted(tops, key=lambda b: (b != last, begun[b], b)):
-        if batch != last:
-            last, known, before, reported = batch, newest[0] is not None, status, False
-        ranking, code = tops[batch]
-        if newest[0] is None or ranking > newest:
-            newest, status = ranking, code
-            changed = not known or status != before
-            if changed or reported:
-                found.append((key[0], batch, before, status, changed, *newest))
-                reported = True
-    state.update((last, known, before, reported, *newest, status))
+    for item, best in tops.items():
+        last, known, before, reported, *newest, status = items.get(item, (None, False, None, False, None, None, None, None, None))
+        for batch in sorted(best, key=lambda b: (b != last, begun[item, b], b)):
+            if batch != last:
+                last, known, before, reported = batch, newest[0] is not None, status, False
+            ranking, code = best[batch]
+            if newest[0] is None or ranking > newest:
+                newest, status = ranking, code
+                changed = not known or status != before
+                if changed or reported:
+                    found.append((item, batch, before, status, changed, *newest))
+                    reported = True
+        items[item] = (last, known, before, reported, *newest, status)
+    state.update(([(item, *kept) for item, kept in items.items()],))
     if found:
         yield pd.DataFrame(found, columns=[field.split()[0] for field in REPORT.split(", ")])
 
 
 def status_reports(rows: DataFrame) -> DataFrame:
     """What each load batch did to the status of its items, from a stream of landed rows."""
+    # Missing files rank last and missing lines first, as in the current state.
     dated = rows.select(
         TRANSACTION_KEY, "batch_id", "status_code", F.unix_micros(parse_ts_strict(F.col("extraction_date")).cast("timestamp")).alias("extracted"),
-        "last_updated_datetime", "source_file", (-F.col("source_line")).alias("before_line"),
+        "last_updated_datetime", F.coalesce("source_file", F.lit("")).alias("source_file"), F.coalesce(-F.col("source_line"), F.lit(1)).alias("before_line"),
     ).where(F.col(TRANSACTION_KEY).isNotNull() & F.col("extracted").isNotNull())
-    return dated.groupBy(TRANSACTION_KEY).applyInPandasWithState(_report, REPORT, STATE, "append", "NoTimeout")
+    grouped = dated.withColumn("item_group", F.pmod(F.xxhash64(TRANSACTION_KEY), F.lit(GROUPS)))
+    return grouped.groupBy("item_group").applyInPandasWithState(_report, REPORT, STATE, "append", "NoTimeout")
 
 
 def stream_item_status(rows: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = "10 seconds") -> StreamingQuery:

@@ -130,6 +130,24 @@ def test_status_changes_do_not_depend_on_the_division(spark, base, per_file, fil
     assert len(got) == len(set(got)) and set(map(tuple, got)) == expected_changes(rows)
 
 
+def test_status_stream_keeps_items_in_few_groups(spark, base, monkeypatch):
+    monkeypatch.setattr(status_stream, "GROUPS", 4)
+    wh = Warehouse(spark, f"{base}/warehouse")
+    # Made-up rows of 60 items in two load batches; the second one changes every third status.
+    for batch in (1, 2):
+        status = F.when((F.col("id") % 3 == 0) & F.lit(batch == 2), "DISP").otherwise("OPEN")
+        rows = spark.range(60).select(
+            F.concat(F.lit("i"), "id").alias("item_technical_number"), F.lit(f"0{batch}/03/2024 01:00:00").alias("extraction_date"), status.alias("status_code"),
+            F.lit(f"2024-03-0{batch} 05:00:00.000000").alias("last_updated_datetime"), F.lit(f"b{batch}").alias("batch_id"), F.lit("f").alias("source_file"), F.col("id").alias("source_line"),
+        )
+        rows.write.mode("append").parquet(f"{base}/source")
+        query = status_stream.stream_item_status(spark.readStream.schema(rows.schema).parquet(f"{base}/source"), wh, f"{base}/checkpoint", every=None)
+        query.awaitTermination()
+        assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 4
+    counts = status_stream.status_changes(wh).groupBy("batch_id").count().collect()
+    assert {tuple(r) for r in counts} == {("b1", 60), ("b2", 20)}
+
+
 def test_streams_without_input_give_empty_results(spark, base):
     wh = Warehouse(spark, f"{base}/warehouse")
     assert ad_stream.spend_after_stream(wh).count() == 0
